@@ -53,6 +53,19 @@ def decode_json_object(text: Column, schema: T.StructType) -> Column:
     return F.when(_object_shaped(text), F.from_json(text, schema, JSON_OPTIONS))
 
 
+def parse_once(parsed: Column) -> Column:
+    """``parsed`` wrapped so that a DataFrame evaluates it once per row.
+
+    Catalyst inlines a projected expression into every filter and projection
+    that uses it, and conditional branches keep common-subexpression
+    elimination from merging the copies, so a filter on three parsed fields
+    would parse the text several times. A generator is a barrier to that
+    inlining: exploding a one-element array yields the same row once, with the
+    parse evaluated a single time and kept in whole-stage code generation.
+    """
+    return F.explode(F.array(parsed))
+
+
 def is_json_object(parsed: Column) -> Column:
     """True where ``decode_json_object`` found exactly one well-formed object."""
     return parsed.isNotNull() & parsed[CORRUPT_COLUMN].isNull()

@@ -108,25 +108,39 @@ def arrival_lag_percentiles(tweets: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-def approx_users_per_window(windowed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_users_per_window(windowed: DataFrame, rsd: float | None = None) -> DataFrame:
     """country, window_start, window_end, tweets, users per place and window.
 
-    ``users`` is a HyperLogLog++ estimate of distinct non-NULL users; it is
-    capped by the number of non-NULL users, which bounds the distinct count.
+    ``users`` counts distinct non-NULL user texts. By default the count is
+    exact and done in two aggregations: distinct (place, window, user)
+    triples first, combined map-side, then per group. The shuffle carries one
+    narrow row per distinct triple, and no group buffers a sketch.
+
+    With ``rsd`` the count is a HyperLogLog++ estimate of that relative
+    standard deviation instead, in one aggregation whose memory per group is
+    fixed (about 2^(2 log2(1.106 / rsd)) six-bit registers); it is capped by
+    the number of non-NULL users, which bounds the distinct count.
     """
-    per_group = windowed.groupBy(
-        F.col("place").alias("country"), "window_start", "window_end"
-    ).agg(
-        F.count(F.lit(1)).alias("tweets"),
-        F.count("user").alias("_named"),
-        F.approx_count_distinct("user", rsd).alias("_users"),
-    )
+    keys = [F.col("place").alias("country"), "window_start", "window_end"]
+    if rsd is not None:
+        per_group = windowed.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("tweets"),
+            F.count("user").alias("_named"),
+            F.approx_count_distinct("user", rsd).alias("_users"),
+        )
+        users = F.least(F.col("_users"), F.col("_named"))
+    else:
+        per_user = windowed.groupBy(*keys, "user").agg(F.count(F.lit(1)).alias("_n"))
+        per_group = per_user.groupBy("country", "window_start", "window_end").agg(
+            F.sum("_n").alias("tweets"), F.count("user").alias("_users")
+        )
+        users = F.col("_users")
     return per_group.select(
         "country",
         "window_start",
         "window_end",
-        "tweets",
-        F.least(F.col("_users"), F.col("_named")).cast("bigint").alias("users"),
+        F.col("tweets").cast("bigint").alias("tweets"),
+        users.cast("bigint").alias("users"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placetally.functions.eventtime import parse_iso_instant
-from placetally.functions.payload import bytes_to_text, decode_json_object, is_json_object
+from placetally.functions.payload import bytes_to_text, decode_json_object, is_json_object, parse_once
 from placetally.functions.results import encode_result_value
 from placetally.settings import RESULT_KEY, RESULT_SCHEMA
 
@@ -43,7 +43,7 @@ def _decoded(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
         *keep,
         bytes_to_text(F.col("key")).alias("key_text"),
         F.make_valid_utf8(F.col("key").cast("string")).alias("key_shown"),
-        parsed.alias("_r"),
+        parse_once(parsed).alias("_r"),
     )
     ok = is_json_object(F.col("_r"))
     return staged.select(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.functions.eventtime import parse_creation_time
-from placetally.functions.payload import bytes_to_text, decode_json_object, is_json_object
+from placetally.functions.payload import bytes_to_text, decode_json_object, is_json_object, parse_once
 from placetally.settings import TWEET_SCHEMA
 
 TWEET_COLUMNS = ("user", "place", "msg", "creation_time_text")
@@ -32,7 +32,7 @@ def decode_tweets(df: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame
     text as it is: no trimming, case change or Unicode normalization.
     """
     parsed = decode_json_object(text, TWEET_SCHEMA)
-    staged = df.select(*keep, parsed.alias("_tweet"))
+    staged = df.select(*keep, parse_once(parsed).alias("_tweet"))
     ok = is_json_object(F.col("_tweet"))
     return staged.select(
         *keep,

@@ -48,7 +48,7 @@ def classify_lines(lines: DataFrame, width: str = "5 minutes") -> DataFrame:
     )
 
 
-def drop_progress(lines: DataFrame, lateness: str = "1 minute") -> DataFrame:
+def drop_progress(lines: DataFrame, lateness: str = "1 minute", classified: DataFrame | None = None) -> DataFrame:
     """One row per drop: sizes, the running latest event time and the watermarks.
 
     drop_time, drop_index (0-based), files, lines (all rows), input_rows
@@ -57,16 +57,16 @@ def drop_progress(lines: DataFrame, lateness: str = "1 minute") -> DataFrame:
     for the next drop), watermark_before (in force for this drop) and
     watermark_before_previous (in force for the previous drop).
     """
-    typed = typed_lines(lines, keep=("file_name", "line_no", "modified", "line"))
-    valid = is_valid(F.col("place"), F.col("event_time"))
+    if classified is None:
+        classified = classify_lines(lines)
     per_drop = lines.groupBy(F.col("modified").alias("drop_time")).agg(
         F.countDistinct("file_name").alias("files"),
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(has_text(F.col("line")), F.lit(1))).alias("input_rows"),
     )
-    per_drop_valid = typed.groupBy(F.col("modified").alias("drop_time")).agg(
-        F.count(F.when(valid, F.lit(1))).alias("valid"),
-        F.max(F.when(valid, F.col("event_time"))).alias("_drop_max"),
+    per_drop_valid = classified.where(F.col("valid")).groupBy("drop_time").agg(
+        F.count(F.lit(1)).alias("valid"),
+        F.max("event_time").alias("_drop_max"),
     )
     drops = per_drop.join(per_drop_valid, on="drop_time", how="left").fillna(0, subset=["valid"])
     ordered = Window.orderBy("drop_time")
@@ -93,15 +93,19 @@ def drop_progress(lines: DataFrame, lateness: str = "1 minute") -> DataFrame:
     )
 
 
+def _replay(lines: DataFrame, width: str, lateness: str) -> tuple[DataFrame, DataFrame]:
+    """The per-drop table and every valid line with its fate, decoding the lines once."""
+    classified = classify_lines(lines, width)
+    drops = drop_progress(lines, lateness, classified)
+    marks = drops.select("drop_time", "drop_index", "watermark_before_previous")
+    joined = classified.where(F.col("valid")).join(marks, on="drop_time", how="inner")
+    late = F.coalesce(F.col("window_end") <= F.col("watermark_before_previous"), F.lit(False))
+    return drops, joined.withColumn("late", late).drop("watermark_before_previous")
+
+
 def line_fates(lines: DataFrame, width: str = "5 minutes", lateness: str = "1 minute") -> DataFrame:
     """Valid lines with ``late`` (dropped by the stream) and their drop's index."""
-    drops = drop_progress(lines, lateness).select(
-        "drop_time", "drop_index", "watermark_before_previous"
-    )
-    valid = classify_lines(lines, width).where(F.col("valid"))
-    joined = valid.join(drops, on="drop_time", how="inner")
-    late = F.coalesce(F.col("window_end") <= F.col("watermark_before_previous"), F.lit(False))
-    return joined.withColumn("late", late).drop("watermark_before_previous")
+    return _replay(lines, width, lateness)[1]
 
 
 def late_lines(lines: DataFrame, width: str = "5 minutes", lateness: str = "1 minute") -> DataFrame:
@@ -144,6 +148,15 @@ def window_closings(windows: DataFrame, drops: DataFrame) -> DataFrame:
     )
 
 
+def _emissions(drops: DataFrame, fates: DataFrame) -> DataFrame:
+    groups = fates.where(~F.col("late")).groupBy(
+        F.col("place").alias("country"), "window_start", "window_end"
+    ).agg(F.count(F.lit(1)).alias("count"), F.min("drop_index").alias("first_index"))
+    closings = window_closings(groups, drops)
+    drop_times = drops.select(F.col("drop_index").alias("closing_index"), F.col("drop_time").alias("emitted_at"))
+    return groups.join(closings, on="window_end", how="inner").join(drop_times, on="closing_index", how="left")
+
+
 def append_emissions(lines: DataFrame, width: str = "5 minutes", lateness: str = "1 minute") -> DataFrame:
     """What an append-mode folder stream emits: one row per emitted (place, window).
 
@@ -153,19 +166,8 @@ def append_emissions(lines: DataFrame, width: str = "5 minutes", lateness: str =
     and first_index (first drop with a counted line). Groups whose window no
     batch closes are not emitted.
     """
-    drops = drop_progress(lines, lateness)
-    fates = line_fates(lines, width, lateness).where(~F.col("late"))
-    groups = fates.groupBy(F.col("place").alias("country"), "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("count"), F.min("drop_index").alias("first_index")
-    )
-    closings = window_closings(groups, drops)
-    drop_times = drops.select(F.col("drop_index").alias("closing_index"), F.col("drop_time").alias("emitted_at"))
-    closed = (
-        groups.join(closings, on="window_end", how="inner")
-        .where(F.col("closing_index").isNotNull())
-        .join(drop_times, on="closing_index", how="left")
-    )
-    return closed.select(
+    drops, fates = _replay(lines, width, lateness)
+    return _emissions(drops, fates).where(F.col("closing_index").isNotNull()).select(
         "country", "window_start", "window_end", "count", "closing_index", "emitted_at", "first_index"
     )
 
@@ -177,41 +179,29 @@ def batch_metrics(lines: DataFrame, width: str = "5 minutes", lateness: str = "1
     that are not emitted yet after this drop: +1 at a group's first drop and
     -1 at its closing drop, summed over the drops.
     """
-    drops = drop_progress(lines, lateness)
-    fates = line_fates(lines, width, lateness)
+    drops, fates = _replay(lines, width, lateness)
     late = fates.where(F.col("late")).groupBy("drop_index").agg(F.count(F.lit(1)).alias("late_rows"))
-    emissions = append_emissions(lines, width, lateness)
-    emitted = (
-        emissions.where(F.col("closing_index").isNotNull())
+    groups = _emissions(drops, fates)
+    opened = groups.groupBy(F.col("first_index").alias("drop_index")).agg(F.count(F.lit(1)).alias("_opened"))
+    closed = (
+        groups.where(F.col("closing_index").isNotNull())
         .groupBy(F.col("closing_index").alias("drop_index"))
         .agg(F.count(F.lit(1)).alias("emitted"))
     )
-    counted = fates.where(~F.col("late"))
-    groups = counted.groupBy("place", "window_start", "window_end").agg(
-        F.min("drop_index").alias("first_index")
-    )
-    with_close = groups.join(window_closings(groups, drops), on="window_end", how="inner")
-    opens = with_close.groupBy(F.col("first_index").alias("drop_index")).agg(F.count(F.lit(1)).alias("_opened"))
-    closes = (
-        with_close.where(F.col("closing_index").isNotNull())
-        .groupBy(F.col("closing_index").alias("drop_index"))
-        .agg(F.count(F.lit(1)).alias("_closed"))
-    )
     running = Window.orderBy("drop_index").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     table = (
         drops.select("drop_index", "drop_time", "input_rows")
         .join(late, on="drop_index", how="left")
-        .join(emitted, on="drop_index", how="left")
-        .join(opens, on="drop_index", how="left")
-        .join(closes, on="drop_index", how="left")
-        .fillna(0, subset=["late_rows", "emitted", "_opened", "_closed"])
+        .join(opened, on="drop_index", how="left")
+        .join(closed, on="drop_index", how="left")
+        .fillna(0, subset=["late_rows", "emitted", "_opened"])
     )
     return table.select(
         "drop_time",
         "input_rows",
         F.col("late_rows").cast("bigint").alias("late_rows"),
         F.col("emitted").cast("bigint").alias("emitted"),
-        F.sum(F.col("_opened") - F.col("_closed")).over(running).cast("bigint").alias("open_groups"),
+        F.sum(F.col("_opened") - F.col("emitted")).over(running).cast("bigint").alias("open_groups"),
     )
 
 

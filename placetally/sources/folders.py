@@ -10,7 +10,9 @@ from placetally.settings import LINE_SCHEMA
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """The folder in table form: file_name, line_no, modified, line."""
-    return spark.read.schema(LINE_SCHEMA).parquet(path)
+    from placetally.sources.topics import spread
+
+    return spread(spark.read.schema(LINE_SCHEMA).parquet(path))
 
 
 def has_text(line: Column) -> Column:

@@ -54,6 +54,20 @@ def stream_path(path: str) -> str:
     return posixpath.join(head, f"{name[:-1]}[{name[-1]}]")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many partitions as the cluster has cores.
+
+    Decoding is CPU-bound and happens right after the scan, so a small dump
+    held in a few row groups would leave most cores idle. Only then is it
+    redistributed (round-robin, a shuffle of that small input); a large
+    input already has at least one split per core and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_topic_dump(
     spark: SparkSession,
     path: str,
@@ -67,7 +81,7 @@ def read_topic_dump(
     ``max_files_per_trigger`` splits it.
     """
     if not stream:
-        return spark.read.schema(RECORD_SCHEMA).parquet(path)
+        return spread(spark.read.schema(RECORD_SCHEMA).parquet(path))
     reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", "3650d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
