@@ -178,6 +178,11 @@ def result_record_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return R.result_rejects(_results(spark, tables))
 
 
+def publish_latency(spark: SparkSession, tables: str) -> DataFrame:
+    """Seconds from each published result's window end to its arrival on the result topic."""
+    return R.publish_latency(_results(spark, tables))
+
+
 # Input quality
 
 

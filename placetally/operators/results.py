@@ -137,3 +137,29 @@ def reconcile(published: DataFrame, recomputed: DataFrame) -> DataFrame:
         .otherwise(F.lit("differs"))
     )
     return joined.select(*keys, "published", "recomputed", status.alias("status"))
+
+
+def publish_latency(records: DataFrame) -> DataFrame:
+    """partition, offset, country, window_end, published_at, latency_seconds per complete result.
+
+    In append mode a count is final once the watermark passes its window's
+    end, so its latency behind the window end is the allowed lateness plus
+    the time the feed and the trigger take; a negative value means the
+    result was published before its window ended (a running total).
+    """
+    decoded = decode_result_records(records, keep=("partition", "offset", "timestamp"))
+    complete = decoded.where(
+        F.col("country").isNotNull()
+        & F.col("count").isNotNull()
+        & F.col("window_start").isNotNull()
+        & F.col("window_end").isNotNull()
+    )
+    latency = (F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("window_end"))) / F.lit(1_000_000.0)
+    return complete.select(
+        "partition",
+        "offset",
+        "country",
+        "window_end",
+        F.col("timestamp").alias("published_at"),
+        latency.alias("latency_seconds"),
+    )

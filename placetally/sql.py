@@ -48,14 +48,14 @@ WITH records AS (
 # Result records keyed exactly 'country_count', decoded without merging.
 _RESULTS = r"""
 WITH result_records AS (
-  SELECT "partition", "offset", TRY(decode("key")) AS key_text, TRY(decode(value)) AS txt
+  SELECT "partition", "offset", "timestamp", TRY(decode("key")) AS key_text, TRY(decode(value)) AS txt
   FROM count_records
 ), result_objects AS (
   SELECT *, COALESCE(TRY(json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'), false)
             AND regexp_full_match(txt, '\s*\{.*\}\s*', 's') AS ok
   FROM result_records WHERE key_text = 'country_count'
 ), decoded_results AS (
-  SELECT "partition", "offset",
+  SELECT "partition", "offset", "timestamp",
          CASE WHEN ok AND json_type(txt, '$.country') = 'VARCHAR' THEN txt->>'$.country' END AS country,
          CASE WHEN ok AND json_type(txt, '$.count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(txt->>'$.count' AS BIGINT) END AS "count",
          CASE WHEN ok AND regexp_full_match(txt->>'$.time_period.start', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})')
@@ -129,12 +129,20 @@ FROM counts
 WHERE window_end <= (SELECT max(event_time) FROM valid) - INTERVAL 1 MINUTE
 """
 
+PUBLISH_LATENCY = _RESULTS + """
+SELECT "partition", "offset", country, window_end, "timestamp" AS published_at,
+       (epoch_us("timestamp") - epoch_us(window_end)) / 1000000.0 AS latency_seconds
+FROM decoded_results
+WHERE country IS NOT NULL AND "count" IS NOT NULL AND window_start IS NOT NULL AND window_end IS NOT NULL
+"""
+
 DECODED_RESULTS = _RESULTS + """
-SELECT * FROM decoded_results
+SELECT "partition", "offset", country, "count", window_start, window_end FROM decoded_results
 """
 
 COUNTRY_LOOKUP = _RESULTS + """
-SELECT * FROM decoded_results WHERE lower(country) = 'veloria'
+SELECT "partition", "offset", country, "count", window_start, window_end
+FROM decoded_results WHERE lower(country) = 'veloria'
 """
 
 COUNTRY_SERIES = _RESULTS + """

@@ -50,3 +50,12 @@ def test_published_counts_match_closed_windows(spark, data_root):
     got = jobs.topic_counts_publish(spark, str(folder))
     columns = ["key", "country", "count", "window_start", "window_end"]
     assert_same(spark_rows(got, columns), rows(want, columns))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_publish_latency(spark, data_root, scale):
+    folder = data_root / scale
+    want = duck(folder).sql(sql.PUBLISH_LATENCY).df()
+    got = jobs.publish_latency(spark, str(folder))
+    columns = list(want.columns)
+    assert_same(spark_rows(got, columns), rows(want, columns))
