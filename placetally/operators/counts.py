@@ -29,18 +29,28 @@ def count_by_place(tweets: DataFrame, width: str = "5 minutes", lateness: str |
     """country, window_start, window_end, count over valid ``tweets``.
 
     With ``lateness`` the input gets an event-time watermark, which a stream
-    needs to finalize windows in append mode and to evict their state; a
-    batch backfill leaves it out so that every window appears.
+    needs to finalize windows in append mode and to evict their state; it then
+    groups by Spark's window struct, which carries the watermark. A batch
+    backfill leaves the watermark out, so that every window appears, and
+    groups by (place, window_start, window_end) columns: the result is then
+    hash-partitioned on exactly the key later joins and lookups use.
     """
     if lateness:
-        tweets = tweets.withWatermark("event_time", lateness)
-    counts = tweets.groupBy(F.window("event_time", width).alias("window"), "place").count()
-    return counts.select(
-        F.col("place").alias("country"),
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        F.col("count"),
-    )
+        counts = (
+            tweets.withWatermark("event_time", lateness)
+            .groupBy(F.window("event_time", width).alias("window"), "place")
+            .count()
+        )
+        return counts.select(
+            F.col("place").alias("country"),
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            F.col("count"),
+        )
+    windowed = assign_window(tweets.select("place", "event_time"), width)
+    return windowed.groupBy(
+        F.col("place").alias("country"), "window_start", "window_end"
+    ).agg(F.count(F.lit(1)).alias("count"))
 
 
 def place_totals(tweets: DataFrame) -> DataFrame:

@@ -158,7 +158,8 @@ def arrival_watermarks(windowed: DataFrame, lateness: str = "1 minute", blocks:
        maximum of all earlier blocks.
 
     The sampling behind range partitioning splits a busy second across blocks,
-    because (partition, offset) makes the order total.
+    because (partition, offset) makes the order total. Pass only the columns
+    needed: they are what the checkpoint stores.
     """
     spark = windowed.sparkSession
     from placetally.storage import ensure_checkpoint_dir
@@ -194,7 +195,8 @@ def late_arrivals(windowed: DataFrame, lateness: str = "1 minute") -> DataFrame:
     A tweet is late when its window end is at or before the watermark in force
     at its arrival (see ``arrival_watermarks``).
     """
-    marked = arrival_watermarks(windowed, lateness)
+    narrow = windowed.select(*ARRIVAL_ORDER, "place", "event_time", "window_end")
+    marked = arrival_watermarks(narrow, lateness)
     return marked.where(F.col("window_end") <= F.col("watermark")).select(
         "partition", "offset", "place", "event_time", "window_end", "watermark"
     )
