@@ -310,15 +310,18 @@ def counts_snapshot_complete(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{run}/snapshot").select(*C.COUNT_COLUMNS)
 
 
-def typed_tweets_sink(spark: SparkSession, tables: str) -> DataFrame:
-    """Typed tweets of every record, appended to a catalog table on a fixed trigger."""
+def typed_tweets_sink(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:
+    """Typed tweets of every record, appended to a catalog table on a fixed trigger.
+
+    The table is new for each run (``typed_tweets_<run>`` unless named), so a
+    rerun never appends to, or replaces, a table it did not create.
+    """
     run = job_dir(spark, "typed_tweets_sink")
     records = read_topic_dump(spark, f"{tables}/tweet_records.parquet", stream=True)
-    table = "typed_tweets"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    query = sink_typed_tweets(records, table, f"{run}/table", f"{run}/checkpoint")
+    name = table or "typed_tweets_" + run.rsplit("-", 1)[-1]
+    query = sink_typed_tweets(records, name, f"{run}/table", f"{run}/checkpoint")
     sinks.run_to_end(query, drain=False)
-    return spark.read.table(table)
+    return spark.read.table(name)
 
 
 def country_lookup_follow(spark: SparkSession, tables: str, country: str = LOOKUP_COUNTRY) -> DataFrame:
