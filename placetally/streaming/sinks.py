@@ -52,8 +52,10 @@ class TopicFolder:
     """A folder of Parquet record files standing in for a topic.
 
     Rows get the record columns a topic source yields for key, value and
-    topic, so the folder can be read back like a topic dump. The file sink
-    commits each batch in its own log, so a replayed batch is not written twice.
+    topic, so the folder can be read back like a topic dump. Each batch goes
+    to its own ``batch_id=N`` folder, which a replayed batch overwrites, so
+    the folder is exactly-once in every output mode (the file sink itself
+    takes only append).
     """
 
     path: str
@@ -65,7 +67,7 @@ class TopicFolder:
             F.col("value").cast("binary").alias("value"),
             F.lit(self.topic).alias("topic"),
         )
-        return out.writeStream.format("parquet").option("path", self.path)
+        return out.writeStream.foreachBatch(batch_folder_writer(self.path))
 
 
 def start(

@@ -123,3 +123,21 @@ def test_topic_publish_and_follow(spark, scratch):
                                str(scratch / "snapshot"), str(scratch / "ck-snap"))
     sinks.run_to_end(snapshot, drain=True)
     assert spark.read.parquet(str(scratch / "snapshot")).count() == 4
+
+
+def test_update_mode_publishes_running_totals(spark, scratch):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    records = spark.createDataFrame(
+        [(None, bytearray(line.encode()), "tweets.raw", 0, i, None, 0) for i, line in enumerate(SCRIPT[0])],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    records.write.parquet(str(scratch / "topic"))
+    sink = TopicFolder(str(scratch / "counts.out"), "counts.out")
+    query = publish_counts(
+        read_topic_dump(spark, str(scratch / "topic"), stream=True), sink, str(scratch / "ck"),
+        CountSettings(output_mode="update"), Trigger(drain=True), name=None,
+    )
+    sinks.run_to_end(query, drain=True)
+    values = sorted((json.loads(bytes(r["value"]).decode())["country"], json.loads(bytes(r["value"]).decode())["count"])
+                    for r in spark.read.parquet(sink.path).collect())
+    assert values == [("Japan", 2), ("Paris", 1)]
