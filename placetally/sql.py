@@ -12,7 +12,7 @@ tumbling windows for any width.
 # shape 'Mon dd HH:mm:ss +hhmm yyyy' and names a real instant.
 _TWEETS = r"""
 WITH records AS (
-  SELECT "partition", "offset", "timestamp",
+  SELECT "partition", "offset", "timestamp", value,
          TRY(decode(value)) AS txt
   FROM tweet_records
 ), objects AS (
@@ -20,7 +20,7 @@ WITH records AS (
             AND regexp_full_match(txt, '\s*\{.*\}\s*', 's') AS ok
   FROM records
 ), decoded AS (
-  SELECT "partition", "offset", "timestamp", ok,
+  SELECT "partition", "offset", "timestamp", value, ok,
          CASE WHEN ok THEN txt->>'$.user' END AS "user",
          CASE WHEN ok THEN txt->>'$.place' END AS place,
          CASE WHEN ok THEN txt->>'$.msg' END AS msg,
@@ -53,9 +53,9 @@ WITH result_records AS (
 ), result_objects AS (
   SELECT *, COALESCE(TRY(json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'), false)
             AND regexp_full_match(txt, '\s*\{.*\}\s*', 's') AS ok
-  FROM result_records WHERE key_text = 'country_count'
-), decoded_results AS (
-  SELECT "partition", "offset", "timestamp",
+  FROM result_records
+), all_results AS (
+  SELECT "partition", "offset", "timestamp", key_text, ok,
          CASE WHEN ok AND json_type(txt, '$.country') = 'VARCHAR' THEN txt->>'$.country' END AS country,
          CASE WHEN ok AND json_type(txt, '$.count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(txt->>'$.count' AS BIGINT) END AS "count",
          CASE WHEN ok AND regexp_full_match(txt->>'$.time_period.start', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})')
@@ -63,6 +63,8 @@ WITH result_records AS (
          CASE WHEN ok AND regexp_full_match(txt->>'$.time_period.end', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})')
               THEN TRY_CAST(txt->>'$.time_period.end' AS TIMESTAMPTZ) END AS window_end
   FROM result_objects
+), decoded_results AS (
+  SELECT * FROM all_results WHERE key_text = 'country_count'
 )
 """
 
@@ -158,3 +160,61 @@ FROM decoded_results
 WHERE country IS NOT NULL AND "count" IS NOT NULL AND window_start IS NOT NULL AND window_end IS NOT NULL
 GROUP BY ALL
 """
+
+DECODED_TWEETS = _TWEETS + """
+SELECT "partition", "offset", "user", place, msg, creation_time_text FROM decoded
+"""
+
+CREATION_TIMES = _TWEETS + """
+SELECT "partition", "offset", creation_time_text, event_time FROM typed
+"""
+
+QUARANTINED = _TWEETS + """
+SELECT "partition", "offset", reason, "timestamp" AS arrival FROM (
+  SELECT *, CASE WHEN NOT ok THEN 'undecodable'
+                 WHEN place IS NULL OR place = '' THEN 'no_place'
+                 WHEN event_time IS NULL THEN 'bad_time' END AS reason
+  FROM typed
+) WHERE reason IS NOT NULL
+"""
+
+LATE_ARRIVALS = _TWEETS + """
+SELECT "partition", "offset", place, event_time, window_end, watermark FROM (
+  SELECT *, max(event_time) OVER (ORDER BY "timestamp", "partition", "offset"
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 MINUTE AS watermark
+  FROM windowed
+) WHERE window_end <= watermark
+"""
+
+REPEATED_PAYLOADS = _TWEETS + """
+SELECT first_position."partition" AS first_partition, first_position."offset" AS first_offset,
+       copies, place, valid
+FROM (
+  SELECT value, count(*) AS copies,
+         min({'timestamp': "timestamp", 'partition': "partition", 'offset': "offset"}) AS first_position,
+         any_value(place) AS place,
+         any_value(place IS NOT NULL AND place <> '' AND event_time IS NOT NULL) AS valid
+  FROM typed WHERE value IS NOT NULL AND octet_length(value) > 0
+  GROUP BY value
+) WHERE copies >= 2
+"""
+
+ENCODED_RESULTS = _TWEETS + """
+SELECT 'country_count' AS "key",
+       '{"country":' || to_json(country)::VARCHAR || ',"count":' || "count"
+         || ',"time_period":{"start":"' || strftime(timezone('UTC', window_start) + INTERVAL 8 HOUR, '%Y-%m-%dT%H:%M:%S.000') || '+08:00'
+         || '","end":"' || strftime(timezone('UTC', window_end) + INTERVAL 8 HOUR, '%Y-%m-%dT%H:%M:%S.000') || '+08:00' || '"}}' AS value,
+       country, window_start
+FROM counts
+"""
+
+RESULT_REJECTS = _RESULTS + """
+SELECT "partition", "offset", key_text, reason FROM (
+  SELECT "partition", "offset", key_text,
+         CASE WHEN key_text IS NULL OR key_text <> 'country_count' THEN 'other_key'
+              WHEN NOT ok THEN 'not_json'
+              WHEN country IS NULL OR "count" IS NULL OR window_start IS NULL OR window_end IS NULL THEN 'incomplete'
+         END AS reason
+  FROM all_results
+) WHERE reason IS NOT NULL
+"""

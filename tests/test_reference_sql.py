@@ -59,3 +59,25 @@ def test_publish_latency(spark, data_root, scale):
     got = jobs.publish_latency(spark, str(folder))
     columns = list(want.columns)
     assert_same(spark_rows(got, columns), rows(want, columns))
+
+
+MORE_CASES = [
+    (jobs.decode_tweet_records, sql.DECODED_TWEETS),
+    (jobs.creation_time_parse, sql.CREATION_TIMES),
+    (jobs.tweet_quarantine, sql.QUARANTINED),
+    (jobs.topic_late_arrivals, sql.LATE_ARRIVALS),
+    (jobs.repeated_payload_groups, sql.REPEATED_PAYLOADS),
+    (jobs.encode_result_records, sql.ENCODED_RESULTS),
+    (jobs.result_record_rejects, sql.RESULT_REJECTS),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,reference", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_job_columns_match_reference_sql(spark, data_root, scale, job, reference):
+    folder = data_root / scale
+    want = duck(folder).sql(reference).df()
+    got = job(spark, str(folder))
+    columns = list(want.columns)
+    assert set(columns) <= set(got.columns)
+    assert_same(spark_rows(got, columns), rows(want, columns))
