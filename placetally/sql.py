@@ -218,3 +218,107 @@ SELECT "partition", "offset", key_text, reason FROM (
   FROM all_results
 ) WHERE reason IS NOT NULL
 """
+
+# The input folder's lines: decoded like topic values, with each drop's
+# watermarks. A drop is the set of files sharing one modification time; the
+# watermark before a drop is the latest valid event time of earlier drops
+# minus one minute, and a line is late when its window ended at or before the
+# watermark in force for the previous drop.
+_LINES = r"""
+WITH line_objects AS (
+  SELECT file_name, line_no, modified, line,
+         COALESCE(regexp_matches(line, '\S'), false) AS has_text,
+         COALESCE(TRY(json_valid(line) AND json_type(line::JSON) = 'OBJECT'), false)
+           AND regexp_full_match(line, '\s*\{.*\}\s*', 's') AS ok
+  FROM tweet_files
+), decoded AS (
+  SELECT file_name, line_no, modified, has_text, ok,
+         CASE WHEN ok THEN line->>'$.user' END AS "user",
+         CASE WHEN ok THEN line->>'$.place' END AS place,
+         CASE WHEN ok THEN line->>'$.msg' END AS msg,
+         CASE WHEN ok THEN line->>'$.creationTime' END AS creation_time_text
+  FROM line_objects
+), typed AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(substr(creation_time_text, 5),
+                '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}')
+              THEN try_strptime(substr(creation_time_text, 5), '%b %d %H:%M:%S %z %Y') END AS event_time
+  FROM decoded WHERE has_text
+), valid AS (
+  SELECT * FROM typed WHERE place IS NOT NULL AND place <> '' AND event_time IS NOT NULL
+), windowed AS (
+  SELECT *,
+         to_timestamp((epoch_us(event_time) - (((epoch_us(event_time) % 300000000) + 300000000) % 300000000)) / 1000000) AS window_start,
+         to_timestamp((epoch_us(event_time) - (((epoch_us(event_time) % 300000000) + 300000000) % 300000000)) / 1000000 + 300) AS window_end
+  FROM valid
+), drop_sizes AS (
+  SELECT modified AS drop_time, count(DISTINCT file_name) AS files, count(*) AS lines,
+         count(*) FILTER (WHERE COALESCE(regexp_matches(line, '\S'), false)) AS input_rows
+  FROM tweet_files GROUP BY modified
+), drop_valid AS (
+  SELECT modified AS drop_time, count(*) AS valid, max(event_time) AS drop_max FROM valid GROUP BY modified
+), progress AS (
+  SELECT s.*, COALESCE(v.valid, 0) AS valid,
+         row_number() OVER (ORDER BY s.drop_time) - 1 AS drop_index,
+         max(v.drop_max) OVER (ORDER BY s.drop_time ROWS UNBOUNDED PRECEDING) AS max_event_time
+  FROM drop_sizes s LEFT JOIN drop_valid v USING (drop_time)
+), marks AS (
+  SELECT *, max_event_time - INTERVAL 1 MINUTE AS watermark,
+         lag(max_event_time, 1) OVER (ORDER BY drop_time) - INTERVAL 1 MINUTE AS watermark_before,
+         lag(max_event_time, 2) OVER (ORDER BY drop_time) - INTERVAL 1 MINUTE AS watermark_before_previous
+  FROM progress
+), fates AS (
+  SELECT w.*, m.drop_index, COALESCE(w.window_end <= m.watermark_before_previous, false) AS late
+  FROM windowed w JOIN marks m ON w.modified = m.drop_time
+), groups AS (
+  SELECT place AS country, window_start, window_end, count(*) AS "count", min(drop_index) AS first_index
+  FROM fates WHERE NOT late GROUP BY ALL
+), closing AS (
+  SELECT g.*, (SELECT min(drop_index) FROM marks m WHERE m.watermark_before >= g.window_end) AS closing_index
+  FROM groups g
+)
+"""
+
+DECODED_LINES = _LINES + """
+SELECT file_name, line_no, "user", place, msg, creation_time_text FROM decoded WHERE has_text
+"""
+
+FOLDER_COUNTS = _LINES + """
+SELECT place AS country, window_start, window_end, count(*) AS "count" FROM windowed GROUP BY ALL
+"""
+
+FOLDER_WATERMARKS = _LINES + """
+SELECT drop_time, files, lines, valid, max_event_time, watermark FROM marks
+"""
+
+FOLDER_LATE_LINES = _LINES + """
+SELECT file_name, line_no, place, event_time, window_end, modified AS drop_time FROM fates WHERE late
+"""
+
+FOLDER_UPDATES = _LINES + """
+SELECT drop_time, country, window_start, window_end,
+       sum(gained) OVER (PARTITION BY country, window_start ORDER BY drop_index ROWS UNBOUNDED PRECEDING) AS "count"
+FROM (
+  SELECT modified AS drop_time, drop_index, place AS country, window_start, window_end, count(*) AS gained
+  FROM fates WHERE NOT late GROUP BY ALL
+)
+"""
+
+FOLDER_EMISSIONS = _LINES + """
+SELECT c.country, c.window_start, c.window_end, c."count", m.drop_time AS emitted_at
+FROM closing c LEFT JOIN marks m ON m.drop_index = c.closing_index
+WHERE c.closing_index IS NOT NULL OR c.window_end <= (SELECT max(watermark) FROM marks)
+"""
+
+FOLDER_BATCH_METRICS = _LINES + """
+SELECT m.drop_time, m.input_rows,
+       (SELECT count(*) FROM fates f WHERE f.late AND f.drop_index = m.drop_index) AS late_rows,
+       (SELECT count(*) FROM closing c WHERE c.closing_index = m.drop_index) AS emitted,
+       (SELECT count(*) FROM closing c
+         WHERE c.first_index <= m.drop_index AND (c.closing_index IS NULL OR c.closing_index > m.drop_index)) AS open_groups
+FROM marks m
+"""
+
+UPSERTED_COUNTS = _LINES + """
+SELECT country, window_start, window_end, "count" FROM groups
+"""

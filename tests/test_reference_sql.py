@@ -81,3 +81,36 @@ def test_job_columns_match_reference_sql(spark, data_root, scale, job, reference
     columns = list(want.columns)
     assert set(columns) <= set(got.columns)
     assert_same(spark_rows(got, columns), rows(want, columns))
+
+
+FOLDER_CASES = [
+    (jobs.decode_tweet_files, sql.DECODED_LINES),
+    (jobs.folder_counts_backfill, sql.FOLDER_COUNTS),
+    (jobs.folder_watermark_progress, sql.FOLDER_WATERMARKS),
+    (jobs.folder_late_rows, sql.FOLDER_LATE_LINES),
+    (jobs.folder_update_emissions, sql.FOLDER_UPDATES),
+    (jobs.folder_batch_metrics, sql.FOLDER_BATCH_METRICS),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,reference", FOLDER_CASES, ids=[c[0].__name__ for c in FOLDER_CASES])
+def test_folder_job_matches_reference_sql(spark, data_root, scale, job, reference):
+    folder = data_root / scale
+    want = duck(folder).sql(reference).df()
+    got = job(spark, str(folder))
+    columns = list(want.columns)
+    assert sorted(columns) == sorted(got.columns)
+    assert_same(spark_rows(got, columns), rows(want, columns))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_append_replay_matches_reference_sql(spark, data_root, scale):
+    from placetally.plans import folder_drops
+    from placetally.sources.folders import read_line_table
+
+    folder = data_root / scale
+    want = duck(folder).sql(sql.FOLDER_EMISSIONS).df()
+    got = folder_drops.append_emissions(read_line_table(spark, f"{folder}/tweet_files.parquet"))
+    columns = list(want.columns)
+    assert_same(spark_rows(got, columns), rows(want, columns))
