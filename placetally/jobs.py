@@ -278,7 +278,8 @@ def topic_counts_publish(spark: SparkSession, tables: str) -> DataFrame:
     run = job_dir(spark, "topic_counts_publish")
     records = read_topic_dump(spark, f"{tables}/tweet_records.parquet", stream=True)
     sink = TopicFolder(f"{run}/{RESULT_TOPIC}", RESULT_TOPIC)
-    query = publish_counts(records, sink, f"{run}/checkpoint", CountSettings(WINDOW, LATENESS, "append"), Trigger(drain=True))
+    settings = CountSettings(WINDOW, LATENESS, "append", state_partitions=sinks.state_partitions(spark))
+    query = publish_counts(records, sink, f"{run}/checkpoint", settings, Trigger(drain=True))
     sinks.run_to_end(query, drain=True)
     return published_results(spark, sink.path)
 
@@ -294,7 +295,8 @@ def continuous_counts_live(spark: SparkSession, tables: str, interval: str = "5
     records = read_topic_dump(spark, f"{tables}/tweet_records.parquet", stream=True)
     sink = TopicFolder(f"{run}/{RESULT_TOPIC}", RESULT_TOPIC)
     query = publish_counts(
-        records, sink, f"{run}/checkpoint", CountSettings(WINDOW, LATENESS, "append"),
+        records, sink, f"{run}/checkpoint",
+        CountSettings(WINDOW, LATENESS, "append", state_partitions=sinks.state_partitions(spark)),
         Trigger(drain=False, interval=interval), name=None,
     )
     sinks.run_to_end(query, drain=False)
@@ -305,7 +307,8 @@ def counts_snapshot_complete(spark: SparkSession, tables: str) -> DataFrame:
     """Complete-mode count of the tweet topic, replacing a snapshot table every batch."""
     run = job_dir(spark, "counts_snapshot_complete")
     records = read_topic_dump(spark, f"{tables}/tweet_records.parquet", stream=True)
-    query = snapshot_counts(records, f"{run}/snapshot", f"{run}/checkpoint", trigger=Trigger(drain=True))
+    settings = CountSettings(output_mode="complete", state_partitions=sinks.state_partitions(spark))
+    query = snapshot_counts(records, f"{run}/snapshot", f"{run}/checkpoint", settings, Trigger(drain=True))
     sinks.run_to_end(query, drain=True)
     return spark.read.parquet(f"{run}/snapshot").select(*C.COUNT_COLUMNS)
 
