@@ -308,9 +308,10 @@ def counts_snapshot_complete(spark: SparkSession, tables: str) -> DataFrame:
     run = job_dir(spark, "counts_snapshot_complete")
     records = read_topic_dump(spark, f"{tables}/tweet_records.parquet", stream=True)
     settings = CountSettings(output_mode="complete", state_partitions=sinks.state_partitions(spark))
-    query = snapshot_counts(records, f"{run}/snapshot", f"{run}/checkpoint", settings, Trigger(drain=True))
+    table = "counts_snapshot_" + run.rsplit("-", 1)[-1]
+    query = snapshot_counts(records, f"{run}/snapshot", f"{run}/checkpoint", settings, Trigger(drain=True), table)
     sinks.run_to_end(query, drain=True)
-    return spark.read.parquet(f"{run}/snapshot").select(*C.COUNT_COLUMNS)
+    return spark.read.table(table).select(*C.COUNT_COLUMNS)
 
 
 def typed_tweets_sink(spark: SparkSession, tables: str, table: str | None = None) -> DataFrame:

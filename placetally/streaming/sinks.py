@@ -130,11 +130,19 @@ def batch_folder_writer(path: str):
     return write
 
 
-def snapshot_writer(path: str):
-    """A ``foreachBatch`` function that replaces the table at ``path`` with each batch."""
+def snapshot_writer(path: str, table: str | None = None):
+    """A ``foreachBatch`` function that replaces the table at ``path`` with each batch.
+
+    With ``table`` the data is also the catalog table of that name, so the
+    latest snapshot can be queried by name.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        writer = batch.write.mode("overwrite").format("parquet")
+        if table:
+            writer.option("path", path).saveAsTable(table)
+        else:
+            writer.save(path)
 
     return write
 
