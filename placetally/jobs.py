@@ -27,7 +27,7 @@ from placetally.sources.topics import read_topic_dump
 from placetally.storage import job_dir
 from placetally.streaming import sinks
 from placetally.streaming.counts import publish_counts, snapshot_counts
-from placetally.streaming.lookup import country_matches, follow_country, sink_typed_tweets, typed_tweets
+from placetally.streaming.lookup import country_matches, follow_country, sink_typed_tweets
 from placetally.streaming.sinks import TopicFolder, Trigger
 
 WINDOW = "5 minutes"

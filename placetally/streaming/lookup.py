@@ -56,3 +56,10 @@ def sink_typed_tweets(
         .outputMode("append")
     )
     return trigger.apply(writer).toTable(table)
+
+
+def lookup_on_topic(spark, servers: str, topic: str, country: str) -> DataFrame:
+    """Every result for ``country`` in the retained history of a Kafka result topic (batch)."""
+    from placetally.sources.topics import read_kafka_topic
+
+    return country_matches(read_kafka_topic(spark, servers, topic, "earliest", stream=False), country)

@@ -141,3 +141,18 @@ def test_update_mode_publishes_running_totals(spark, scratch):
     values = sorted((json.loads(bytes(r["value"]).decode())["country"], json.loads(bytes(r["value"]).decode())["count"])
                     for r in spark.read.parquet(sink.path).collect())
     assert values == [("Japan", 2), ("Paris", 1)]
+
+
+def test_kafka_jobs_need_only_the_connector(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from placetally.streaming.counts import count_topic_to_topic
+    from placetally.streaming.lookup import lookup_on_topic
+
+    # No broker or connector here: both entry points get as far as resolving
+    # the Kafka source and report exactly that it is missing.
+    with pytest.raises(AnalysisException, match="kafka"):
+        count_topic_to_topic(spark, "localhost:9092", "tweets.raw", "counts.out", "/nonexistent/ck")
+    with pytest.raises(AnalysisException, match="kafka"):
+        lookup_on_topic(spark, "localhost:9092", "counts.out", "veloria")
