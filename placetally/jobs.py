@@ -284,7 +284,7 @@ def topic_counts_publish(spark: SparkSession, tables: str) -> DataFrame:
     return published_results(spark, sink.path)
 
 
-def continuous_counts_live(spark: SparkSession, tables: str, interval: str = "5 seconds") -> DataFrame:
+def continuous_counts_live(spark: SparkSession, tables: str, interval: str = "1 second") -> DataFrame:
     """The count as a continuous query on a processing-time trigger.
 
     On Kafka it starts from the topic's latest position
@@ -323,7 +323,9 @@ def typed_tweets_sink(spark: SparkSession, tables: str, table: str | None = None
     run = job_dir(spark, "typed_tweets_sink")
     records = read_topic_dump(spark, f"{tables}/tweet_records.parquet", stream=True)
     name = table or "typed_tweets_" + run.rsplit("-", 1)[-1]
-    query = sink_typed_tweets(records, name, f"{run}/table", f"{run}/checkpoint")
+    query = sink_typed_tweets(
+        records, name, f"{run}/table", f"{run}/checkpoint", Trigger(drain=False, interval="1 second")
+    )
     sinks.run_to_end(query, drain=False)
     return spark.read.table(name)
 
@@ -332,7 +334,7 @@ def country_lookup_follow(spark: SparkSession, tables: str, country: str = LOOKU
     """Follow the result topic from its earliest record, appending one country's results."""
     run = job_dir(spark, "country_lookup_follow")
     records = read_topic_dump(spark, f"{tables}/count_records.parquet", stream=True)
-    query = follow_country(records, country, f"{run}/matches", f"{run}/checkpoint", Trigger(drain=False, interval="2 seconds"))
+    query = follow_country(records, country, f"{run}/matches", f"{run}/checkpoint", Trigger(drain=False, interval="1 second"))
     sinks.run_to_end(query, drain=False)
     return spark.read.parquet(f"{run}/matches")
 
