@@ -52,9 +52,9 @@ def clock_skew_rows(tweets: DataFrame, ahead: str = "5 minutes") -> DataFrame:
 def repeated_payload_groups(records: DataFrame) -> DataFrame:
     """Values held by more than one record: first position, copies, place, valid.
 
-    Records are grouped by a SHA-256 digest plus the byte length of the value,
-    so the shuffle moves 40 bytes per distinct value and task instead of
-    whole payloads. Copies share their bytes and so their decoded place and
+    Records are grouped by the 32-byte SHA-256 digest plus the byte length of
+    the value, so the shuffle moves about 40 bytes per distinct value and task
+    instead of whole payloads. Copies share their bytes and so their decoded place and
     validity; the earliest copy by (timestamp, partition, offset) locates the
     group.
     """
@@ -65,7 +65,7 @@ def repeated_payload_groups(records: DataFrame) -> DataFrame:
         )
     )
     keyed = decoded.select(
-        F.sha2(F.col("value"), 256).alias("digest"),
+        F.unhex(F.sha2(F.col("value"), 256)).alias("digest"),
         F.length("value").alias("bytes"),
         F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).alias("position"),
         "place",
