@@ -94,7 +94,12 @@ def drop_progress(lines: DataFrame, lateness: str = "1 minute", classified: Data
 
 
 def _replay(lines: DataFrame, width: str, lateness: str) -> tuple[DataFrame, DataFrame]:
-    """The per-drop table and every valid line with its fate, decoding the lines once."""
+    """The per-drop table and every valid line with its fate.
+
+    The lines are read in two passes, one for the per-drop maxima and one to
+    judge each line against them; both share one classification, and the
+    per-drop table they meet in has one row per drop.
+    """
     classified = classify_lines(lines, width)
     drops = drop_progress(lines, lateness, classified)
     marks = drops.select("drop_time", "drop_index", "watermark_before_previous")
