@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from placetally.settings import RECORD_SCHEMA
@@ -78,11 +79,20 @@ def read_topic_dump(
 
     As a stream, files are taken in modification order; the dump that exists
     when a run starts is its backlog and arrives in one batch unless
-    ``max_files_per_trigger`` splits it.
+    ``max_files_per_trigger`` splits it. When that backlog scans as fewer
+    splits than there are cores, each batch is spread over the cores (a
+    round-robin shuffle of the raw records); a backlog of many files is read
+    as it is.
     """
     if not stream:
         return spread(spark.read.schema(RECORD_SCHEMA).parquet(path))
     reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", "3650d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(path))
+    records = reader.parquet(stream_path(path))
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        backlog = spark.read.schema(RECORD_SCHEMA).parquet(path).rdd.getNumPartitions()
+    except AnalysisException:
+        backlog = cores
+    return records.repartition(cores) if backlog < cores else records
