@@ -63,12 +63,22 @@ def spread(df: DataFrame) -> DataFrame:
     redistributed (round-robin, a shuffle of that small input); a large
     input already has at least one split per core and is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming:
+        return df
+    cores = _cores(df.sparkSession)
+    if cores is None or df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores)
 
 
+def _cores(spark: SparkSession) -> int | None:
+    """Cores of the cluster, or None where the session does not expose them."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
+
+
 def read_topic_dump(
     spark: SparkSession,
     path: str,
@@ -90,7 +100,9 @@ def read_topic_dump(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     records = reader.parquet(stream_path(path))
-    cores = spark.sparkContext.defaultParallelism
+    cores = _cores(spark)
+    if cores is None:
+        return records
     try:
         backlog = spark.read.schema(RECORD_SCHEMA).parquet(path).rdd.getNumPartitions()
     except AnalysisException:

@@ -118,6 +118,7 @@ def test_creation_time_edge_cases(spark):
         assert (parsed.strftime("%Y-%m-%d %H:%M:%S") if parsed else None) == want
 
 
+# Payloads made up for the test, several deliberately malformed.
 AT = '"creationTime":"Sun Jul 12 19:46:10 +0000 2020"'
 PAYLOADS = [
     # (payload, place it is counted under, or None when dropped)
@@ -156,3 +157,27 @@ def test_payload_edge_cases(spark):
         d = decode(payload)
         counted = d["place"] if d["place"] and parse_creation_time(d["creation_time_text"]) else None
         assert counted == place, payload
+
+
+ISO_TEXTS = [
+    # (window bound text, UTC text or None)
+    ("2026-03-12T11:25:00.000Z", "2026-03-12 11:25:00"),
+    ("2026-03-12T11:25:00.000+05:30", "2026-03-12 05:55:00"),
+    ("2026-03-12T11:25:00.000-05:00", "2026-03-12 16:25:00"),
+    ("2020-07-13T03:45:00.000+08:00", "2020-07-12 19:45:00"),
+    ("2026-03-12T11:25:00Z", None),
+    ("2026-03-12 11:25:00.000Z", None),
+    ("2026-02-30T11:25:00.000Z", None),
+    ("junk", None),
+    (None, None),
+]
+
+
+def test_iso_instants(spark):
+    from pyspark.sql import functions as F
+    from placetally.functions.eventtime import parse_iso_instant
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    df = spark.createDataFrame([(t,) for t, _ in ISO_TEXTS], "t string")
+    got = [r[0] for r in df.select(F.date_format(parse_iso_instant(F.col("t")), "yyyy-MM-dd HH:mm:ss")).collect()]
+    assert got == [want for _, want in ISO_TEXTS]
