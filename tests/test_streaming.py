@@ -156,3 +156,39 @@ def test_kafka_jobs_need_only_the_connector(spark):
         count_topic_to_topic(spark, "localhost:9092", "tweets.raw", "counts.out", "/nonexistent/ck")
     with pytest.raises(AnalysisException, match="kafka"):
         lookup_on_topic(spark, "localhost:9092", "counts.out", "veloria")
+
+
+def test_topic_stream_resumes_without_loss_or_repeats(spark, scratch):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+
+    def dump(name, lines, first):
+        df = spark.createDataFrame(
+            [(None, bytearray(line.encode()), "tweets.raw", 0, first + i, None, 0) for i, line in enumerate(lines)], schema
+        )
+        df.coalesce(1).write.parquet(str(scratch / "topic" / name))
+
+    first = [tweet("Japan", "10:00:00"), tweet("Paris", "10:02:00"), tweet("Japan", "10:07:00")]
+    second = [tweet("Japan", "10:08:00"), tweet("Lima", "10:21:00"), tweet("Paris", "10:30:00")]
+    sink = TopicFolder(str(scratch / "counts.out"), "counts.out")
+
+    def run():
+        stream = read_topic_dump(spark, str(scratch / "topic" / "*"), stream=True)
+        query = publish_counts(stream, sink, str(scratch / "ck"), trigger=Trigger(drain=True), name=None)
+        sinks.run_to_end(query, drain=True)
+
+    def published():
+        rows = spark.read.parquet(sink.path).collect()
+        return sorted((json.loads(bytes(r["value"]).decode())["country"],
+                       json.loads(bytes(r["value"]).decode())["time_period"]["start"][11:16],
+                       json.loads(bytes(r["value"]).decode())["count"]) for r in rows)
+
+    dump("part-1", first, 0)
+    run()
+    assert published() == [("Japan", "10:00", 1), ("Paris", "10:00", 1)]
+    dump("part-2", second, len(first))
+    run()
+    # The second run reads only the new file and closes the windows the first left open.
+    assert published() == [
+        ("Japan", "10:00", 1), ("Japan", "10:05", 2), ("Lima", "10:20", 1), ("Paris", "10:00", 1),
+    ]
