@@ -222,6 +222,12 @@ def approx_users_per_window(spark: SparkSession, tables: str) -> DataFrame:
     return Q.approx_users_per_window(_windowed(spark, tables))
 
 
+def partition_throughput(spark: SparkSession, tables: str) -> DataFrame:
+    """Records and valid tweets per topic partition and arrival minute."""
+    typed = TW.typed_records(_records(spark, tables), keep=("partition", "timestamp"))
+    return Q.partition_throughput(typed)
+
+
 def topic_late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     """Valid tweets that arrive after the watermark has closed their window."""
     windowed = _windowed(spark, tables, keep=("partition", "offset", "timestamp"))

@@ -200,3 +200,18 @@ def late_arrivals(windowed: DataFrame, lateness: str = "1 minute") -> DataFrame:
     return marked.where(F.col("window_end") <= F.col("watermark")).select(
         "partition", "offset", "place", "event_time", "window_end", "watermark"
     )
+
+
+def partition_throughput(typed: DataFrame, unit: str = "minute") -> DataFrame:
+    """partition, arrival_minute, records, valid: records per topic partition and arrival minute.
+
+    Shows how evenly the topic's partitions carry the feed and how much of it
+    is countable, to size the trigger interval, the Kafka source's
+    ``minPartitions`` and the shuffle partitions. ``typed`` holds every
+    record with partition, timestamp, place and event_time.
+    """
+    valid = is_valid(F.col("place"), F.col("event_time"))
+    return typed.groupBy("partition", F.date_trunc(unit, F.col("timestamp")).alias("arrival_minute")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(valid, F.lit(1))).alias("valid"),
+    )

@@ -161,6 +161,12 @@ WHERE country IS NOT NULL AND "count" IS NOT NULL AND window_start IS NOT NULL A
 GROUP BY ALL
 """
 
+PARTITION_THROUGHPUT = _TWEETS + """
+SELECT "partition", date_trunc('minute', "timestamp") AS arrival_minute, count(*) AS records,
+       count(*) FILTER (WHERE place IS NOT NULL AND place <> '' AND event_time IS NOT NULL) AS valid
+FROM typed GROUP BY ALL
+"""
+
 DECODED_TWEETS = _TWEETS + """
 SELECT "partition", "offset", "user", place, msg, creation_time_text FROM decoded
 """

@@ -69,6 +69,7 @@ MORE_CASES = [
     (jobs.repeated_payload_groups, sql.REPEATED_PAYLOADS),
     (jobs.encode_result_records, sql.ENCODED_RESULTS),
     (jobs.result_record_rejects, sql.RESULT_REJECTS),
+    (jobs.partition_throughput, sql.PARTITION_THROUGHPUT),
 ]
 
 
