@@ -19,7 +19,7 @@ def assign_window(tweets: DataFrame, width: str = "5 minutes") -> DataFrame:
     """Add window_start and window_end of the tumbling window of ``event_time``."""
     win = F.window("event_time", width)
     return tweets.withColumn("_window", win).select(
-        *[c for c in tweets.columns],
+        *tweets.columns,
         F.col("_window.start").alias("window_start"),
         F.col("_window.end").alias("window_end"),
     )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from placetally.operators.results import decode_result_records, for_country
 from placetally.operators.tweets import typed_records
+from placetally.sources.topics import read_kafka_topic
 from placetally.streaming import sinks
 from placetally.streaming.sinks import Trigger
 
@@ -58,8 +59,6 @@ def sink_typed_tweets(
     return trigger.apply(writer).toTable(table)
 
 
-def lookup_on_topic(spark, servers: str, topic: str, country: str) -> DataFrame:
+def lookup_on_topic(spark: SparkSession, servers: str, topic: str, country: str) -> DataFrame:
     """Every result for ``country`` in the retained history of a Kafka result topic (batch)."""
-    from placetally.sources.topics import read_kafka_topic
-
     return country_matches(read_kafka_topic(spark, servers, topic, "earliest", stream=False), country)
