@@ -218,7 +218,7 @@ def arrival_lag_percentiles(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_users_per_window(spark: SparkSession, tables: str) -> DataFrame:
-    """Approximate distinct users per place and 5-minute window."""
+    """Distinct users per place and 5-minute window, counted exactly (a sketch is an option)."""
     return Q.approx_users_per_window(_windowed(spark, tables))
 
 
