@@ -18,17 +18,23 @@ LATE = timedelta(minutes=1)
 WIDTH = timedelta(minutes=5)
 
 
-def simulate(lines: pd.DataFrame):
-    """Run the drops through a dictionary-backed stand-in of the stream, batch by batch."""
-    drops = sorted(lines["modified"].unique())
-    batches = [lines[lines["modified"] == d] for d in drops] + [lines.iloc[0:0]]
+def simulate(lines: pd.DataFrame, schedule=None):
+    """Run the drops through a dictionary-backed stand-in of the stream, batch by batch.
+
+    ``schedule`` lists each batch's drop time, None for a batch without input;
+    by default every drop in modified order, then one batch without input.
+    """
+    if schedule is None:
+        schedule = sorted(lines["modified"].unique()) + [None]
+    drops = schedule
+    batches = [lines[lines["modified"] == d] if d is not None else lines.iloc[0:0] for d in schedule]
     state, running = {}, defaultdict(int)
     latest = None
     previous_mark = None
     out = {"progress": [], "late": Counter(), "emitted": [], "metrics": [], "updates": Counter()}
     for k, batch in enumerate(batches):
         mark = latest - LATE if latest is not None else None
-        drop_time = drops[k] if k < len(drops) else None
+        drop_time = drops[k]
         batch_latest = None
         valid_count = late_count = input_rows = 0
         for line in batch.itertuples(index=False):
@@ -53,10 +59,10 @@ def simulate(lines: pd.DataFrame):
             out["updates"][(micros(drop_time), d["place"], micros(start), micros(end))] = running[key]
         emitted = [key for key in state if mark is not None and key[2] <= mark]
         for key in emitted:
-            out["emitted"].append((key[0], micros(key[1]), micros(key[2]), state.pop(key), micros(drop_time)))
+            out["emitted"].append((key[0], micros(key[1]), micros(key[2]), state.pop(key), micros(drop_time), k))
         if batch_latest is not None:
             latest = batch_latest if latest is None or batch_latest > latest else latest
-        if k < len(drops):
+        if drop_time is not None:
             files = batch["file_name"].nunique()
             out["progress"].append((micros(drop_time), files, len(batch), valid_count, micros(latest),
                                     micros(latest - LATE) if latest is not None else None))
@@ -106,4 +112,4 @@ def test_append_emissions(spark, case):
     lines = read_line_table(spark, f"{folder}/tweet_files.parquet")
     got = spark_rows(folder_drops.append_emissions(lines),
                      ["country", "window_start", "window_end", "count", "emitted_at"])
-    assert_same(got, Counter(sim["emitted"]))
+    assert_same(got, Counter(e[:5] for e in sim["emitted"]))
