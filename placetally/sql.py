@@ -46,8 +46,8 @@ WITH records AS (
 """
 
 # Result records keyed exactly 'country_count', decoded without merging.
-_RESULTS = r"""
-WITH result_records AS (
+_RESULT_CTES = r"""
+result_records AS (
   SELECT "partition", "offset", "timestamp", TRY(decode("key")) AS key_text, TRY(decode(value)) AS txt
   FROM count_records
 ), result_objects AS (
@@ -67,6 +67,7 @@ WITH result_records AS (
   SELECT * FROM all_results WHERE key_text = 'country_count'
 )
 """
+_RESULTS = "WITH " + _RESULT_CTES
 
 VALID_TWEETS = _TWEETS + """
 SELECT "partition", "offset", "user", place, event_time, msg FROM valid
@@ -328,3 +329,22 @@ FROM marks m
 UPSERTED_COUNTS = _LINES + """
 SELECT country, window_start, window_end, "count" FROM groups
 """
+
+PUBLISHED_VS_BACKFILL = _TWEETS + ", " + _RESULT_CTES + """
+, published AS (
+  SELECT country, window_start, window_end, max("count") AS "count"
+  FROM decoded_results
+  WHERE country IS NOT NULL AND "count" IS NOT NULL AND window_start IS NOT NULL AND window_end IS NOT NULL
+  GROUP BY ALL
+)
+SELECT COALESCE(p.country, c.country) AS country,
+       COALESCE(p.window_start, c.window_start) AS window_start,
+       COALESCE(p.window_end, c.window_end) AS window_end,
+       p."count" AS published, c."count" AS recomputed,
+       CASE WHEN p."count" IS NULL THEN 'only_recomputed'
+            WHEN c."count" IS NULL THEN 'only_published'
+            WHEN p."count" = c."count" THEN 'match' ELSE 'differs' END AS status
+FROM published p
+FULL OUTER JOIN counts c
+  ON p.country = c.country AND p.window_start = c.window_start AND p.window_end = c.window_end
+"""

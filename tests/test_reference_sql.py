@@ -70,6 +70,7 @@ MORE_CASES = [
     (jobs.encode_result_records, sql.ENCODED_RESULTS),
     (jobs.result_record_rejects, sql.RESULT_REJECTS),
     (jobs.partition_throughput, sql.PARTITION_THROUGHPUT),
+    (jobs.published_vs_backfill, sql.PUBLISHED_VS_BACKFILL),
 ]
 
 
