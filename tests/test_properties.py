@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -61,3 +62,27 @@ def test_results_do_not_depend_on_the_session_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert kolkata == los_angeles
+
+
+@settings(max_examples=30, deadline=None)
+@given(
+    instants=st.lists(
+        st.datetimes(min_value=datetime(1000, 1, 1), max_value=datetime(9999, 12, 31)),
+        min_size=1, max_size=6,
+    ),
+    offset_minutes=st.integers(min_value=-18 * 60 + 1, max_value=18 * 60 - 1),
+)
+def test_creation_time_parses_any_written_instant(spark, instants, offset_minutes):
+    from datetime import timedelta, timezone
+
+    from placetally.functions.eventtime import parse_creation_time
+
+    zone = timezone(timedelta(minutes=offset_minutes))
+    texts, expected = [], []
+    for naive in instants:
+        local = naive.replace(microsecond=0, tzinfo=zone)
+        texts.append(local.strftime("%a %b %d %H:%M:%S %z %Y"))
+        expected.append(int(local.timestamp()))
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(F.unix_seconds(parse_creation_time(F.col("t")))).collect()]
+    assert got == expected
