@@ -21,7 +21,7 @@ from placetally.operators import quality as Q
 from placetally.operators import results as R
 from placetally.operators import tweets as TW
 from placetally.plans import folder_drops as FD
-from placetally.settings import CountSettings
+from placetally.settings import COUNT_FIELDS, TWEET_FIELDS, CountSettings
 from placetally.sources.folders import read_line_table
 from placetally.sources.topics import read_topic_dump
 from placetally.storage import job_dir
@@ -48,12 +48,14 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_line_table(spark, f"{tables}/tweet_files.parquet")
 
 
-def _valid(spark: SparkSession, tables: str, keep=("partition", "offset")) -> DataFrame:
-    return TW.valid_tweets(TW.typed_records(_records(spark, tables), keep=keep))
+def _valid(spark: SparkSession, tables: str, keep=("partition", "offset"), fields=COUNT_FIELDS) -> DataFrame:
+    return TW.valid_tweets(TW.typed_records(_records(spark, tables), keep=keep, fields=fields))
 
 
-def _windowed(spark: SparkSession, tables: str, keep=("partition", "offset"), width: str = WINDOW) -> DataFrame:
-    return C.assign_window(_valid(spark, tables, keep), width)
+def _windowed(
+    spark: SparkSession, tables: str, keep=("partition", "offset"), width: str = WINDOW, fields=COUNT_FIELDS
+) -> DataFrame:
+    return C.assign_window(_valid(spark, tables, keep, fields), width)
 
 
 def _backfill_counts(spark: SparkSession, tables: str, width: str = WINDOW) -> DataFrame:
@@ -78,14 +80,16 @@ def decode_tweet_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def creation_time_parse(spark: SparkSession, tables: str) -> DataFrame:
     """Every record's creationTime text and the UTC event time parsed from it."""
-    return TW.typed_records(_records(spark, tables)).select(
+    return TW.typed_records(_records(spark, tables), fields=("creationTime",)).select(
         "partition", "offset", "creation_time_text", "event_time"
     )
 
 
 def tweets_with_place(spark: SparkSession, tables: str) -> DataFrame:
     """The valid tweets: a non-empty place and a parseable event time."""
-    return _valid(spark, tables).select("partition", "offset", "user", "place", "event_time", "msg")
+    return _valid(spark, tables, fields=TWEET_FIELDS).select(
+        "partition", "offset", "user", "place", "event_time", "msg"
+    )
 
 
 def tumbling_window_assign(spark: SparkSession, tables: str) -> DataFrame:
@@ -131,7 +135,7 @@ def top_places_per_window(spark: SparkSession, tables: str) -> DataFrame:
 
 def folder_counts_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """Per-place 5-minute counts over every line of the input folder, written as a table."""
-    tweets = TW.valid_tweets(TW.typed_lines(_lines(spark, tables)))
+    tweets = TW.valid_tweets(TW.typed_lines(_lines(spark, tables), fields=COUNT_FIELDS))
     counts = C.count_by_place(tweets, WINDOW).select(*C.COUNT_COLUMNS)
     return write_table(counts, "folder_counts_backfill", f"{job_dir(spark, 'folder_counts_backfill')}/table")
 
@@ -219,12 +223,12 @@ def arrival_lag_percentiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_users_per_window(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct users per place and 5-minute window, counted exactly (a sketch is an option)."""
-    return Q.approx_users_per_window(_windowed(spark, tables))
+    return Q.approx_users_per_window(_windowed(spark, tables, fields=("user", *COUNT_FIELDS)))
 
 
 def partition_throughput(spark: SparkSession, tables: str) -> DataFrame:
     """Records and valid tweets per topic partition and arrival minute."""
-    typed = TW.typed_records(_records(spark, tables), keep=("partition", "timestamp"))
+    typed = TW.typed_records(_records(spark, tables), keep=("partition", "timestamp"), fields=COUNT_FIELDS)
     return Q.partition_throughput(typed)
 
 

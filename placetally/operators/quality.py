@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from placetally.functions.eventtime import seconds_between
 from placetally.operators.tweets import decode_records, is_valid, with_event_time
+from placetally.settings import COUNT_FIELDS
 from placetally.storage import ensure_checkpoint_dir
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
@@ -63,6 +64,7 @@ def repeated_payload_groups(records: DataFrame) -> DataFrame:
         decode_records(
             records.where(F.col("value").isNotNull() & (F.length("value") > 0)),
             keep=("partition", "offset", "timestamp", "value"),
+            fields=COUNT_FIELDS,
         )
     )
     keyed = decoded.select(

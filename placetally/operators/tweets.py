@@ -14,45 +14,54 @@ from pyspark.sql import functions as F
 
 from placetally.functions.eventtime import parse_creation_time
 from placetally.functions.payload import bytes_to_text, decode_json_object, is_json_object, parse_once
-from placetally.settings import TWEET_SCHEMA
+from placetally.settings import COUNT_FIELDS, TWEET_FIELDS, tweet_schema
 from placetally.sources.folders import has_text
 
 TWEET_COLUMNS = ("user", "place", "msg", "creation_time_text")
 
+# Output column of each JSON field.
+COLUMN_OF = {"user": "user", "place": "place", "msg": "msg", "creationTime": "creation_time_text"}
+
 # Reasons a record is not a valid tweet, in the order they are tested.
 UNDECODABLE = "undecodable"
 NO_PLACE = "no_place"
 BAD_TIME = "bad_time"
 
 
-def decode_tweets(df: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
-    """Columns ``keep`` plus user, place, msg, creation_time_text and ``decodable``.
+def decode_tweets(
+    df: DataFrame, text: Column, keep: Sequence[str], fields: Sequence[str] = TWEET_FIELDS
+) -> DataFrame:
+    """Columns ``keep``, the decoded ``fields`` and ``decodable``.
 
-    ``text`` is the payload as text. When it is not one JSON object all four
-    fields are NULL and ``decodable`` is false. Fields keep their unescaped
-    text as it is: no trimming, case change or Unicode normalization.
+    ``text`` is the payload as text. When it is not one JSON object every
+    field is NULL and ``decodable`` is false. Fields keep their unescaped text
+    as it is: no trimming, case change or Unicode normalization; creationTime
+    comes out as ``creation_time_text``. The whole object is always parsed, so
+    ``decodable`` does not depend on ``fields``; asking only for the fields a
+    job uses saves building the others (a message can be long).
     """
-    parsed = decode_json_object(text, TWEET_SCHEMA)
+    parsed = decode_json_object(text, tweet_schema(fields))
     staged = df.select(*keep, parse_once(parsed).alias("_tweet"))
     ok = is_json_object(F.col("_tweet"))
     return staged.select(
         *keep,
-        F.when(ok, F.col("_tweet.user")).alias("user"),
-        F.when(ok, F.col("_tweet.place")).alias("place"),
-        F.when(ok, F.col("_tweet.msg")).alias("msg"),
-        F.when(ok, F.col("_tweet.creationTime")).alias("creation_time_text"),
+        *[F.when(ok, F.col(f"_tweet.{name}")).alias(COLUMN_OF[name]) for name in fields],
         ok.alias("decodable"),
     )
 
 
-def decode_records(records: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
+def decode_records(
+    records: DataFrame, keep: Sequence[str] = ("partition", "offset"), fields: Sequence[str] = TWEET_FIELDS
+) -> DataFrame:
     """Decode each topic record's value; every record gives one row."""
-    return decode_tweets(records, bytes_to_text(F.col("value")), keep)
+    return decode_tweets(records, bytes_to_text(F.col("value")), keep, fields)
 
 
-def decode_lines(lines: DataFrame, keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+def decode_lines(
+    lines: DataFrame, keep: Sequence[str] = ("file_name", "line_no"), fields: Sequence[str] = TWEET_FIELDS
+) -> DataFrame:
     """Decode each line of the input folder that holds any non-space text."""
-    return decode_tweets(lines.where(has_text(F.col("line"))), F.col("line"), keep)
+    return decode_tweets(lines.where(has_text(F.col("line"))), F.col("line"), keep, fields)
 
 
 def with_event_time(decoded: DataFrame) -> DataFrame:
@@ -70,14 +79,18 @@ def valid_tweets(typed: DataFrame) -> DataFrame:
     return typed.where(is_valid(F.col("place"), F.col("event_time")))
 
 
-def typed_records(records: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    """Decoded topic records with their event time, all records kept."""
-    return with_event_time(decode_records(records, keep))
+def typed_records(
+    records: DataFrame, keep: Sequence[str] = ("partition", "offset"), fields: Sequence[str] = TWEET_FIELDS
+) -> DataFrame:
+    """Decoded topic records with their event time, all records kept (``fields`` must hold creationTime)."""
+    return with_event_time(decode_records(records, keep, fields))
 
 
-def typed_lines(lines: DataFrame, keep: Sequence[str] = ("file_name", "line_no")) -> DataFrame:
+def typed_lines(
+    lines: DataFrame, keep: Sequence[str] = ("file_name", "line_no"), fields: Sequence[str] = TWEET_FIELDS
+) -> DataFrame:
     """Decoded folder lines with their event time, all non-blank lines kept."""
-    return with_event_time(decode_lines(lines, keep))
+    return with_event_time(decode_lines(lines, keep, fields))
 
 
 def quarantine_reason(decodable: Column, place: Column, event_time: Column) -> Column:
@@ -95,7 +108,7 @@ def quarantine(records: DataFrame) -> DataFrame:
     ``value_text`` is the value decoded as UTF-8 with invalid sequences
     replaced by U+FFFD, so that any record can be shown.
     """
-    typed = typed_records(records, keep=("partition", "offset", "timestamp", "value"))
+    typed = typed_records(records, keep=("partition", "offset", "timestamp", "value"), fields=COUNT_FIELDS)
     reason = quarantine_reason(F.col("decodable"), F.col("place"), F.col("event_time"))
     return (
         typed.select(

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.operators.tweets import is_valid, typed_lines
+from placetally.settings import COUNT_FIELDS
 from placetally.sources.folders import has_text
 
 
@@ -34,7 +35,7 @@ def _interval(duration: str):
 
 def classify_lines(lines: DataFrame, width: str = "5 minutes") -> DataFrame:
     """Every non-blank line with its drop, validity, event time and window."""
-    typed = typed_lines(lines, keep=("file_name", "line_no", "modified"))
+    typed = typed_lines(lines, keep=("file_name", "line_no", "modified"), fields=COUNT_FIELDS)
     window = F.window("event_time", width)
     return typed.select(
         "file_name",

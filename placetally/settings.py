@@ -15,10 +15,19 @@ TWEET_FIELDS = ("user", "place", "msg", "creationTime")
 # Name of the column that the JSON reader fills with text it cannot parse.
 CORRUPT_COLUMN = "_corrupt"
 
-TWEET_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in TWEET_FIELDS]
-    + [T.StructField(CORRUPT_COLUMN, T.StringType())]
-)
+# The fields a count needs: the place and the time.
+COUNT_FIELDS = ("place", "creationTime")
+
+
+def tweet_schema(fields=TWEET_FIELDS) -> T.StructType:
+    """The tweet JSON schema for ``fields``, plus the corrupt-record column."""
+    return T.StructType(
+        [T.StructField(name, T.StringType()) for name in fields]
+        + [T.StructField(CORRUPT_COLUMN, T.StringType())]
+    )
+
+
+TWEET_SCHEMA = tweet_schema()
 
 RESULT_SCHEMA = T.StructType(
     [
