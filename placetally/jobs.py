@@ -13,6 +13,7 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -265,8 +266,14 @@ def folder_batch_metrics(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def published_results(spark: SparkSession, path: str) -> DataFrame:
-    """Records published to a topic folder: key, value and the decoded result."""
-    records = spark.read.parquet(path)
+    """Records published to a topic folder: key, value and the decoded result.
+
+    A run that published nothing leaves no folder; that reads as no records.
+    """
+    try:
+        records = spark.read.parquet(path)
+    except AnalysisException:
+        records = spark.createDataFrame([], "key binary, value binary, topic string")
     decoded = R.decode_result_records(records, keep=("key", "value"))
     return decoded.select(
         F.col("key").cast("string").alias("key"),
