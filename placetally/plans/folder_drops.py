@@ -183,23 +183,28 @@ def batch_metrics(lines: DataFrame, width: str = "5 minutes", lateness: str = "1
 
     open_groups counts groups with a counted line in this or an earlier drop
     that are not emitted yet after this drop: +1 at a group's first drop and
-    -1 at its closing drop, summed over the drops.
+    -1 at its closing drop, summed over the drops. Late lines, openings and
+    closings are tallied per drop in one aggregation over their union.
     """
     drops, fates = _replay(lines, width, lateness)
-    late = fates.where(F.col("late")).groupBy("drop_index").agg(F.count(F.lit(1)).alias("late_rows"))
     groups = _emissions(drops, fates)
-    opened = groups.groupBy(F.col("first_index").alias("drop_index")).agg(F.count(F.lit(1)).alias("_opened"))
-    closed = (
-        groups.where(F.col("closing_index").isNotNull())
-        .groupBy(F.col("closing_index").alias("drop_index"))
-        .agg(F.count(F.lit(1)).alias("emitted"))
+    zero, one = F.lit(0), F.lit(1)
+    events = (
+        fates.where(F.col("late")).select("drop_index", one.alias("late"), zero.alias("opened"), zero.alias("closed"))
+        .unionByName(groups.select(F.col("first_index").alias("drop_index"), zero.alias("late"), one.alias("opened"), zero.alias("closed")))
+        .unionByName(
+            groups.where(F.col("closing_index").isNotNull()).select(
+                F.col("closing_index").alias("drop_index"), zero.alias("late"), zero.alias("opened"), one.alias("closed")
+            )
+        )
+    )
+    per_drop = events.groupBy("drop_index").agg(
+        F.sum("late").alias("late_rows"), F.sum("opened").alias("_opened"), F.sum("closed").alias("emitted")
     )
     running = Window.orderBy("drop_index").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     table = (
         drops.select("drop_index", "drop_time", "input_rows")
-        .join(late, on="drop_index", how="left")
-        .join(opened, on="drop_index", how="left")
-        .join(closed, on="drop_index", how="left")
+        .join(per_drop, on="drop_index", how="left")
         .fillna(0, subset=["late_rows", "emitted", "_opened"])
     )
     return table.select(
