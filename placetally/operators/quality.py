@@ -194,11 +194,13 @@ def late_arrivals(windowed: DataFrame, lateness: str = "1 minute") -> DataFrame:
     """Valid tweets whose window had closed before they arrived.
 
     A tweet is late when its window end is at or before the watermark in force
-    at its arrival (see ``arrival_watermarks``).
+    at its arrival (see ``arrival_watermarks``). Rows come in arrival order;
+    only the late rows are sorted.
     """
     narrow = windowed.select(*ARRIVAL_ORDER, "place", "event_time", "window_end")
     marked = arrival_watermarks(narrow, lateness)
-    return marked.where(F.col("window_end") <= F.col("watermark")).select(
+    late = marked.where(F.col("window_end") <= F.col("watermark"))
+    return late.orderBy(*ARRIVAL_ORDER).select(
         "partition", "offset", "place", "event_time", "window_end", "watermark"
     )
 
