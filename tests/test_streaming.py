@@ -192,3 +192,21 @@ def test_topic_stream_resumes_without_loss_or_repeats(spark, scratch):
     assert published() == [
         ("Japan", "10:00", 1), ("Japan", "10:05", 2), ("Lima", "10:20", 1), ("Paris", "10:00", 1),
     ]
+
+
+def test_folder_backfill_reads_files_as_a_batch(spark, scratch):
+    from placetally.operators.counts import count_by_place
+    from placetally.operators.tweets import typed_lines, valid_tweets
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Made-up lines for the test: tweets, a blank line, an all-space line and
+    # a JSON array that must not count as tweets.
+    write_batches(scratch / "in", [
+        SCRIPT[0] + ["", "   ", "[" + tweet("Japan", "10:01:00") + "]"],
+        SCRIPT[1] + SCRIPT[2],
+    ])
+    lines = read_json_lines(spark, str(scratch / "in"), stream=False)
+    assert lines.count() == 6
+    counts = count_by_place(valid_tweets(typed_lines(lines, keep=("file_path",))))
+    got = sorted((r["country"], r["window_start"].strftime("%H:%M"), r["count"]) for r in counts.collect())
+    assert got == [("Japan", "10:00", 3), ("Japan", "10:05", 1), ("Paris", "10:00", 1)]
