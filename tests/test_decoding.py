@@ -181,3 +181,14 @@ def test_iso_instants(spark):
     df = spark.createDataFrame([(t,) for t, _ in ISO_TEXTS], "t string")
     got = [r[0] for r in df.select(F.date_format(parse_iso_instant(F.col("t")), "yyyy-MM-dd HH:mm:ss")).collect()]
     assert got == [want for _, want in ISO_TEXTS]
+
+
+def test_typed_tweets_sink_holds_every_record_once(spark, data_root):
+    folder = data_root / "odd"
+    typed = typed_records(pd.read_parquet(folder / "tweet_records.parquet"))
+    want = Counter(
+        (r.partition, r.offset, r.user, r.place, micros(r.event_time), r.msg) for r in typed.itertuples(index=False)
+    )
+    got = spark_rows(jobs.typed_tweets_sink(spark, str(folder)),
+                     ["partition", "offset", "user", "place", "event_time", "msg"])
+    assert_same(got, want)
