@@ -116,3 +116,11 @@ def test_append_replay_matches_reference_sql(spark, data_root, scale):
     got = folder_drops.append_emissions(read_line_table(spark, f"{folder}/tweet_files.parquet"))
     columns = list(want.columns)
     assert_same(spark_rows(got, columns), rows(want, columns))
+
+
+def test_continuous_run_publishes_what_a_drained_run_does(spark, data_root):
+    folder = str(data_root / "odd")
+    columns = ["key", "value", "country", "count", "window_start", "window_end"]
+    drained = spark_rows(jobs.topic_counts_publish(spark, folder), columns)
+    continuous = spark_rows(jobs.continuous_counts_live(spark, folder), columns)
+    assert_same(continuous, drained)
