@@ -96,7 +96,7 @@ def start(
         writer = writer.queryName(name)
     if partitions is None:
         return writer.start()
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
