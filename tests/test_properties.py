@@ -86,3 +86,15 @@ def test_creation_time_parses_any_written_instant(spark, instants, offset_minute
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(F.unix_seconds(parse_creation_time(F.col("t")))).collect()]
     assert got == expected
+
+
+def test_lookup_lower_cases_like_unicode_default(spark):
+    from placetally.operators.results import for_country
+
+    # Place names made up for the test, chosen for awkward case mappings.
+    names = ["İSTANBUL", "ΟΔΟΣ", "ΑΣ ΒΣ", "Straße", "ǅ", "VELORIA", "Veloria ", "ÀÉÎ"]
+    df = spark.createDataFrame([(n,) for n in names], "country string")
+    for name in names:
+        target = name.lower()
+        got = sorted(r["country"] for r in for_country(df, target).collect())
+        assert got == sorted(n for n in names if n.lower() == target)
