@@ -126,8 +126,9 @@ def benchmark_leaks(
     first = F.greatest(F.col("window.start"), F.lit(0))
     last = F.col("window.start") + F.greatest(F.col("window.n_words") - shingle + 1, F.lit(1))
     windows = saved(
-        worded.join(starts, "doc_id")
-        .select("doc_id", shingles_of(F.col("words"), shingle).alias("all"), "windows")
+        docs.select("doc_id", "text")
+        .join(starts, "doc_id")
+        .select("doc_id", shingles_of(words_of(F.col("text")), shingle).alias("all"), "windows")
         .select("doc_id", "all", F.explode("windows").alias("window"))
         .select("doc_id", first.alias("start_word"), F.col("window.n_words").alias("n_words"),
                 F.slice("all", first + 1, F.greatest(last - first, F.lit(0))).alias("seen"))
