@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally.llm.decontaminate import benchmark_leaks
+from placetally.llm.language import language_of, train_language_model
 from placetally.llm.mixing import mix_sources
 from placetally.llm.shards import shard_documents
+from placetally.llm.tables import importable
+from placetally.llm.token_counts import token_count
+from placetally.llm.token_files import read_token_files, write_token_files
 
 
 def _documents(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
+    importable(spark)
     return spark.read.parquet(f"{tables}/documents.parquet").select(*columns)
 
 
@@ -34,3 +39,33 @@ def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold benchmark items, with the place of the closest window."""
     benchmark = spark.read.parquet(f"{tables}/benchmark.parquet")
     return benchmark_leaks(_documents(spark, tables, "doc_id", "text"), benchmark)
+
+
+def _tokenizer(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, tables: str, limit: int = 2048) -> DataFrame:
+    """Every document's bytes and tokens, and whether it exceeds a context of ``limit`` tokens."""
+    counted = _documents(spark, tables, "doc_id", "text").select(
+        "doc_id",
+        F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"),
+        token_count("text", _tokenizer("word_bpe_49k.json")).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def document_token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents as token-id records and return what the files hold."""
+    documents = _documents(spark, tables, "doc_id", "text")
+    return read_token_files(write_token_files(documents, _tokenizer("word_bpe_49k.json"), end_id=1))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Predicted language of every document; the model never sees a fifth of them, which tests it."""
+    documents = _documents(spark, tables, "doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_language_model(documents.where(~held_out))
+    found = documents.select("doc_id", held_out.alias("held_out"), language_of("text", model).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placetally.storage import job_dir
 
 
+def importable(spark: SparkSession) -> None:
+    """Let Python workers import this package from the folder that the driver took it from, if they don't have it installed."""
+    spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[2]))
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
@@ -51,13 +57,6 @@ def with_rank(df: DataFrame, key: str, order: Sequence[str], name: str = "rank",
     return numbered.drop("_key", "_part", "_shift")
 
 
-def _block_of(key: Column, bounds: Column) -> Column:
-    """Number of block starts at or below ``key``; ``bounds`` holds them in runs, so a search reads two short lists."""
-    run = F.size(F.filter(bounds, lambda r: r[0] <= key))
-    inside = F.size(F.filter(F.element_at(bounds, F.greatest(run, F.lit(1))), lambda b: b <= key))
-    return F.struct(run.alias("run"), inside.alias("at"))
-
-
 def with_neighbours(df: DataFrame, order: Sequence[str], values: dict[str, Column]) -> DataFrame:
     """Add structs ``before`` and ``after`` with ``values`` of the rows next to each row in ``order``.
 
@@ -67,37 +66,42 @@ def with_neighbours(df: DataFrame, order: Sequence[str], values: dict[str, Colum
     than a block. The first row has no ``before`` and the last no ``after``
     (NULL). ``order`` should identify rows; equal ones are ordered at will.
     """
-    spark = df.sparkSession
     key = F.struct(*order)
-    blocks = max(2, 2 * shuffle_partitions(spark))
+    blocks = min(2000, max(2, 2 * shuffle_partitions(df.sparkSession)))
     edges = (
         df.select(key.alias("key"))
         .repartitionByRange(blocks, "key")
         .groupBy(F.spark_partition_id().alias("block"))
         .agg(F.min("key").alias("first"), F.max("key").alias("last"))
+        .sort("first")
+        .collect()  # two keys a block
     )
-    edges = saved(edges.select("first", "last"), "block_edges")
-    width = int(blocks**0.5) + 1
-    numbered = edges.select(F.sort_array(F.collect_list("first")).alias("starts"), F.collect_list("last").alias("ends"))
-    runs = F.transform(
-        F.filter(F.sequence(F.lit(0), F.lit(width)), lambda i: i * width < F.size("starts")),
-        lambda i: F.slice(F.col("starts"), i * width + 1, F.lit(width)),
-    )
-    lookup = numbered.select(F.struct(runs.alias("runs"), F.sort_array("ends").alias("ends"), "starts")).scalar()
-    place = _block_of(key, lookup["runs"])
-    own = F.col("_own")
+    if not edges:
+        nothing = F.lit(None).cast(df.select(F.struct(*[c.alias(n) for n, c in values.items()])).schema[0].dataType)
+        return df.withColumn("before", nothing).withColumn("after", nothing)
+    types = df.select(*order).schema
+
+    def literals(rows: Sequence[Row]) -> Column:
+        return F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, types, strict=True)]) for r in rows])
+
+    # A row's block is found in two short searches: first among every ``width``-th start, then in that run.
+    width = int(len(edges) ** 0.5) + 1
+    starts, ends = [e["first"] for e in edges], [e["last"] for e in edges]
+    runs = F.array(*[literals(starts[i : i + width]) for i in range(0, len(starts), width)])
+    run, own = F.col("_run"), F.col("_own")
     copies = F.array_compact(
         F.array(
             own,
-            F.when((own > 1) & (F.get(lookup["starts"], own - 1) == key), own - 1),
-            F.when((own < F.size(lookup["ends"])) & (F.get(lookup["ends"], own - 1) == key), own + 1),
+            F.when((own > 0) & (F.get(literals(starts), own) == key), own - 1),
+            F.when((own < len(ends) - 1) & (F.get(literals(ends), own) == key), own + 1),
         )
     )
     dealt = (
-        df.withColumn("_place", place)
-        .withColumn("_own", (F.col("_place.run") - 1) * width + F.col("_place.at"))
+        df.withColumn("_key", key)
+        .withColumn("_run", F.size(F.filter(literals(starts[::width]), lambda start: start <= F.col("_key"))) - 1)
+        .withColumn("_own", run * width + F.size(F.filter(F.get(runs, run), lambda start: start <= F.col("_key"))) - 1)
         .withColumn("_block", F.explode(copies))
-        .drop("_place")
+        .drop("_key", "_run")
     )
     beside = Window.partitionBy("_block").orderBy(*order)
     value = F.struct(*[c.alias(n) for n, c in values.items()])
