@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally.llm.decontaminate import benchmark_leaks
+from placetally.llm.html_text import main_text
 from placetally.llm.language import language_of, train_language_model
 from placetally.llm.mixing import mix_sources
+from placetally.llm.near_dups import near_duplicates
 from placetally.llm.shards import shard_documents
 from placetally.llm.tables import importable
 from placetally.llm.token_counts import token_count
@@ -69,3 +71,15 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     model = train_language_model(documents.where(~held_out))
     found = documents.select("doc_id", held_out.alias("held_out"), language_of("text", model).alias("found"))
     return found.select("doc_id", "held_out", "found.*")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    importable(spark)
+    pages = spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url", "html")
+    return main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's group of near duplicates: four-word shingles, 80 percent in common."""
+    return near_duplicates(_documents(spark, tables, "doc_id", "text"), shingle=4, percent=80)
