@@ -48,41 +48,50 @@ def mixed(values: np.ndarray, seed: int) -> np.ndarray:
 
 
 class Tables:
-    """One table for each of several documents: per cell a count, the sum of digests and the sum of their checks."""
+    """One table for each of several documents: per cell a count and the sums of digests' lower and upper halves and checks.
+
+    Halves of 32 bits add up exactly in floating point, for up to two million digests a cell.
+    """
 
     def __init__(self, documents: int, cells: int, seed: int = 0):
         self.cells, self.seed = cells, seed
-        self.sums = np.zeros((3, documents * PARTS * cells), np.uint64)
+        self.sums = np.zeros((4, documents * PARTS * cells))
 
-    def add(self, rows: np.ndarray, values: np.ndarray, signs: np.ndarray | None = None) -> None:
-        """Add digests to the tables of ``rows``; a sign of -1 (as an unsigned number) takes them out."""
-        signs = np.ones(len(values), np.uint64) if signs is None else signs
-        checks = mixed(values, 99)
+    def add(self, rows: np.ndarray, values: np.ndarray, signs: np.ndarray | float = 1.0) -> None:
+        """Add digests to the tables of ``rows``; a sign of -1 takes them out."""
+        amounts = [a * signs for a in (np.ones(len(values)), *halves(values))]
+        places = mixed(values, 1 + self.seed)
         for part in range(PARTS):
-            at = mixed(values, 1 + part + PARTS * self.seed) % np.uint64(self.cells)
+            at = (places >> np.uint64(21 * part) & np.uint64(2**21 - 1)) % np.uint64(self.cells)
             at = (rows * PARTS + part) * self.cells + at.astype(np.int64)
-            for sums, amount in zip(self.sums, (signs, signs * values, signs * checks), strict=True):
-                np.add.at(sums, at, amount)
+            for sums, amount in zip(self.sums, amounts, strict=True):
+                sums += np.bincount(at, amount, len(sums))
 
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Take out digests until none stands alone: rows and digests found, and which tables are empty."""
-        rows, values, per_row = [], [], PARTS * self.cells
-        for _ in range(64 + self.sums.shape[1]):
-            counts, keys, checks = self.sums
-            alone = np.flatnonzero((counts == 1) | (counts == np.uint64(2**64 - 1)))
-            signs = counts[alone]
-            digest = signs * keys[alone]
-            true = mixed(digest, 99) == signs * checks[alone]
-            found = np.rec.fromarrays((alone[true] // per_row, digest[true], signs[true]))
-            if not len(found):
+        rows, values, per_row = [np.array([], np.int64)], [np.array([], np.uint64)], PARTS * self.cells
+        while True:
+            alone = np.flatnonzero(np.abs(self.sums[0]) == 1)
+            signs, low, high, check = self.sums[:, alone]
+            fits = (low * signs >= 0) & (high * signs >= 0) & (low * signs < 2**32) & (high * signs < 2**32)
+            alone, signs, low, high, check = (x[fits] for x in (alone, signs, low, high, check))
+            digest = (high * signs).astype(np.uint64) << np.uint64(32) | (low * signs).astype(np.uint64)
+            true = halves(digest)[2] == check * signs
+            row, digest, signs = alone[true] // per_row, digest[true], signs[true]
+            if not len(row):
                 break
-            found = np.unique(found)
-            rows.append(found.f0)
-            values.append(found.f1)
-            self.add(found.f0, found.f1, np.uint64(0) - found.f2)
-        empty = ~self.sums.reshape(3, -1, per_row).any(axis=(0, 2))
-        none = np.array([], np.int64)
-        return np.concatenate([none, *rows]).astype(np.int64), np.concatenate([none.astype(np.uint64), *values]), empty
+            _, first = np.unique(mixed(digest, 7) + row.astype(np.uint64), return_index=True)
+            rows.append(row[first])
+            values.append(digest[first])
+            self.add(row[first], digest[first], -signs[first])
+        empty = ~self.sums.reshape(4, -1, per_row).any(axis=(0, 2))
+        return np.concatenate(rows), np.concatenate(values), empty
+
+
+def halves(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower and upper 32 bits of digests, and 32 bits that check them."""
+    low = np.uint64(2**32 - 1)
+    return (values & low).astype(float), (values >> np.uint64(32)).astype(float), (mixed(values, 99) & low).astype(float)
 
 
 def flat(documents: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +103,7 @@ def encoded(documents: Sequence[np.ndarray]) -> list[str]:
     """The stored form: counts (2 bytes), digests and checks (4 bytes each) of all cells, in base 64."""
     tables = Tables(len(documents), CELLS)
     tables.add(*flat(documents))
-    counts, keys, checks = (s.reshape(len(documents), PARTS * CELLS) for s in tables.sums)
+    counts, keys, _, checks = (s.astype(np.uint64).reshape(len(documents), PARTS * CELLS) for s in tables.sums)
     packed = np.concatenate(
         [counts.astype("<u2").view("u1"), keys.astype("<u4").view("u1"), checks.astype("<u4").view("u1")], axis=1
     )
@@ -104,15 +113,17 @@ def encoded(documents: Sequence[np.ndarray]) -> list[str]:
 def differences(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Digests that only one of two versions holds, for each pair, by subtracting and peeling their tables."""
     found: list[np.ndarray] = [np.array([], np.uint64)] * len(left)
-    waiting, cells, seed = np.arange(len(left)), CELLS, 0
+    waiting, seed = np.arange(len(left)), 0
+    most = np.array([len(a) + len(b) for a, b in zip(left, right, strict=True)])
     while len(waiting):
         failed = []
-        step = max(1, ROWS * CELLS * 16 // cells)
-        for some in np.split(waiting, range(step, len(waiting), step)):
+        for some in np.split(waiting, range(64, len(waiting), 64)) if seed else [waiting]:
+            # After a failure, room for all of the paragraphs of the pairs beside each other in size.
+            cells = CELLS + int(most[some].max()) * (5 + seed) // 10 if seed else CELLS
             tables = Tables(len(some), cells, seed)
             tables.add(*flat([left[i] for i in some]))
             rows, values = flat([right[i] for i in some])
-            tables.add(rows, values, np.full(len(values), 2**64 - 1, np.uint64))
+            tables.add(rows, values, -1.0)
             rows, values, empty = tables.peel()
             order = np.argsort(rows, kind="stable")
             parts = np.split(values[order], np.searchsorted(rows[order], np.arange(1, len(some))))
@@ -121,9 +132,7 @@ def differences(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> list
                     found[i] = part
                 else:
                     failed.append(i)
-        waiting, seed = np.array(failed, np.int64), seed + 1
-        largest = max((len(left[i]) + len(right[i]) for i in failed), default=0)
-        cells = min(4 * cells, max(cells, 2 * largest))
+        waiting, seed = np.array(sorted(failed, key=lambda i: most[i]), np.int64), seed + 1
     return found
 
 
