@@ -21,21 +21,21 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
 WIDTH = 16
-LONGEST = 4
-KEPT_WORDS = 500_000  # words whose scores a Python worker remembers, about 100 MB
+SUBWORDS = (2, 3)  # letters, with a mark at each end of a word
+KEPT_WORDS = 1_000_000  # words whose scores a Python worker remembers, about 200 MB
 UNKNOWN = "und"
 LETTERS = regex.compile(r"[\p{L}\p{M}]+")
 
 
 def subwords(piece: str) -> list[int]:
-    """Buckets of the runs of 1 to ``LONGEST`` letters, and of whole words, in a piece of text."""
+    """Buckets of the runs of ``SUBWORDS`` letters, and of whole words, in a piece of text."""
     found = []
     for word in LETTERS.findall(piece.lower()):
         marked = f"<{word}>".encode("utf-32-le")
         size = len(marked)
         found.append(zlib.crc32(marked) % BUCKETS)
-        for n in range(4, 4 * LONGEST + 1, 4):
-            found += [zlib.crc32(marked[i : i + n]) % BUCKETS for i in range(0, size - n + 1, 4)]
+        for n in SUBWORDS:
+            found += [zlib.crc32(marked[i : i + 4 * n]) % BUCKETS for i in range(0, size - 4 * n + 1, 4)]
     return found
 
 
