@@ -41,7 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     count.add_argument("--lateness", default="1 minute")
     count.add_argument("--mode", default="append", choices=["append", "update", "complete"])
     count.add_argument("--tz", default="UTC", help="zone of the published window bounds")
-    count.add_argument("--starting-offsets", default="earliest")
+    count.add_argument("--starting-offsets", help="default: latest with --continuous, else earliest")
+    count.add_argument("--source-option", action="append", default=[], metavar="NAME=VALUE", help="option of the Kafka source")
     count.add_argument("--continuous", action="store_true", help="keep running on a processing-time trigger")
     count.add_argument("--interval", default="30 seconds")
 
@@ -61,7 +62,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         if args.source_path:
             records = read_topic_dump(spark, args.source_path, stream=True)
         else:
-            records = read_kafka_topic(spark, args.servers, args.source, args.starting_offsets)
+            offsets = args.starting_offsets or ("latest" if args.continuous else "earliest")
+            options = dict(option.split("=", 1) for option in args.source_option)
+            records = read_kafka_topic(spark, args.servers, args.source, offsets, options=options)
         sink = TopicFolder(args.target_path, args.target or "counts") if args.target_path else KafkaTopic(
             args.servers, args.target
         )

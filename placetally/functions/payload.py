@@ -37,8 +37,15 @@ def _trimmed(text: Column) -> Column:
 
 
 def _object_shaped(text: Column) -> Column:
+    """One object and nothing after it: in brackets it must be the only element, or not be JSON at all.
+
+    The parser stops at the end of the first object, so ``{...}{...}`` and
+    ``{...} text}`` would pass as their first object. Such text has no array
+    length once it is put in brackets, and neither has a single broken object.
+    """
     trimmed = _trimmed(text)
-    return trimmed.startswith("{") & trimmed.endswith("}")
+    alone = F.json_array_length(F.concat(F.lit("["), trimmed, F.lit("]"))) == 1
+    return trimmed.startswith("{") & trimmed.endswith("}") & alone
 
 
 def decode_json_object(text: Column, schema: T.StructType) -> Column:

@@ -295,7 +295,7 @@ def topic_counts_publish(spark: SparkSession, tables: str) -> DataFrame:
     run = job_dir(spark, "topic_counts_publish")
     records = read_topic_dump(spark, f"{tables}/tweet_records.parquet", stream=True)
     sink = TopicFolder(f"{run}/{RESULT_TOPIC}", RESULT_TOPIC)
-    settings = CountSettings(WINDOW, LATENESS, "append", state_partitions=sinks.state_partitions(spark))
+    settings = CountSettings(WINDOW, LATENESS, "append")
     query = publish_counts(records, sink, f"{run}/checkpoint", settings, Trigger(drain=True))
     sinks.run_to_end(query, drain=True)
     return published_results(spark, sink.path)
@@ -313,7 +313,7 @@ def continuous_counts_live(spark: SparkSession, tables: str, interval: str = "1
     sink = TopicFolder(f"{run}/{RESULT_TOPIC}", RESULT_TOPIC)
     query = publish_counts(
         records, sink, f"{run}/checkpoint",
-        CountSettings(WINDOW, LATENESS, "append", state_partitions=sinks.state_partitions(spark)),
+        CountSettings(WINDOW, LATENESS, "append"),
         Trigger(drain=False, interval=interval), name=None,
     )
     sinks.run_to_end(query, drain=False)
@@ -324,7 +324,7 @@ def counts_snapshot_complete(spark: SparkSession, tables: str) -> DataFrame:
     """Complete-mode count of the tweet topic, replacing a snapshot table every batch."""
     run = job_dir(spark, "counts_snapshot_complete")
     records = read_topic_dump(spark, f"{tables}/tweet_records.parquet", stream=True)
-    settings = CountSettings(output_mode="complete", state_partitions=sinks.state_partitions(spark))
+    settings = CountSettings(output_mode="complete")
     table = "counts_snapshot_" + run.rsplit("-", 1)[-1]
     query = snapshot_counts(records, f"{run}/snapshot", f"{run}/checkpoint", settings, Trigger(drain=True), table)
     sinks.run_to_end(query, drain=True)

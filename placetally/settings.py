@@ -78,13 +78,9 @@ class CountSettings:
     lateness  allowed lateness behind the latest event time seen
     output_mode  ``append`` (final counts), ``update`` or ``complete``
     tz        zone in which published window bounds are written
-    state_partitions  shuffle and state partitions of a new stream; None
-              keeps the session's ``spark.sql.shuffle.partitions``. Fixed by
-              the first run on a checkpoint.
     """
 
     window: str = "5 minutes"
     lateness: str = "1 minute"
     output_mode: str = "append"
     tz: str = "UTC"
-    state_partitions: int | None = None

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from placetally.settings import RECORD_SCHEMA
 
+ANY_AGE = "3650000d"  # ten thousand years: no file is too old beside the newest one
+
 
 def read_kafka_topic(
     spark: SparkSession,
@@ -55,56 +56,23 @@ def stream_path(path: str) -> str:
     return posixpath.join(head, f"{name[:-1]}[{name[-1]}]")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least as many partitions as the cluster has cores.
-
-    Decoding is CPU-bound and happens right after the scan, so a small dump
-    held in a few row groups would leave most cores idle. Only then is it
-    redistributed (round-robin, a shuffle of that small input); a large
-    input already has at least one split per core and is left as it is.
-    """
-    if df.isStreaming:
-        return df
-    cores = _cores(df.sparkSession)
-    if cores is None or df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def _cores(spark: SparkSession) -> int | None:
-    """Cores of the cluster, or None where the session does not expose them."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return None
-
-
 def read_topic_dump(
     spark: SparkSession,
     path: str,
     stream: bool = False,
     max_files_per_trigger: int | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
     """Records of a topic kept as Parquet with Kafka's record columns.
 
     As a stream, files are taken in modification order; the dump that exists
     when a run starts is its backlog and arrives in one batch unless
-    ``max_files_per_trigger`` splits it. When that backlog scans as fewer
-    splits than there are cores, each batch is spread over the cores (a
-    round-robin shuffle of the raw records); a backlog of many files is read
-    as it is.
+    ``max_files_per_trigger`` splits it. ``max_file_age`` is how much older
+    than the newest file a file may be; the default leaves none out.
     """
     if not stream:
-        return spread(spark.read.schema(RECORD_SCHEMA).parquet(path))
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", "3650d")
+        return spark.read.schema(RECORD_SCHEMA).parquet(path)
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    records = reader.parquet(stream_path(path))
-    cores = _cores(spark)
-    if cores is None:
-        return records
-    try:
-        backlog = spark.read.schema(RECORD_SCHEMA).parquet(path).rdd.getNumPartitions()
-    except AnalysisException:
-        backlog = cores
-    return records.repartition(cores) if backlog < cores else records
+    return reader.parquet(stream_path(path))

@@ -70,39 +70,23 @@ class TopicFolder:
         return out.writeStream.foreachBatch(batch_folder_writer(self.path))
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """A partition count for a new stream's state: the cores, at most the session's shuffle partitions."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
-
-
 def start(
     writer: DataStreamWriter,
     checkpoint: str,
     trigger: Trigger,
     output_mode: str = "append",
     name: str | None = None,
-    partitions: int | None = None,
 ) -> StreamingQuery:
     """Start ``writer`` with a checkpoint, trigger and output mode.
 
-    ``partitions`` fixes the number of shuffle (and so state) partitions of a
-    stateful stream. A stream takes that number from the session when it
-    first starts and keeps it in its checkpoint for good, so it is set only
-    around the start; a restart on an existing checkpoint keeps its own.
+    A stateful stream takes its number of state partitions from the session's
+    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in its
+    checkpoint for good.
     """
     writer = trigger.apply(writer.option("checkpointLocation", checkpoint).outputMode(output_mode))
     if name:
         writer = writer.queryName(name)
-    if partitions is None:
-        return writer.start()
-    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return writer.start()
 
 
 def run_to_end(query: StreamingQuery, drain: bool) -> StreamingQuery:

@@ -137,6 +137,9 @@ PAYLOADS = [
     ('[{"place":"Japan",' + AT + "}]", None),
     ("{'place':'Japan'," + AT.replace('"', "'") + "}", None),
     ('{"place":"Japan",' + AT + "} trailing", None),
+    ('{"place":"Japan",' + AT + "} trailing}", None),
+    ('{"place":"Japan",' + AT + '}{"place":"Peru"}', None),
+    ('{"place":"Japan",' + AT + '},{"place":"Peru"}', None),
     ("plain text", None),
     ("", None),
 ]
