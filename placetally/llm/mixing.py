@@ -74,8 +74,8 @@ def mix_sources(
     """Put the documents in a mixture order that holds the sources' target weights.
 
     ``docs`` needs doc_id and source; its other columns are kept. ``weights``
-    names a target for each source (others get none of their own and join the
-    small ones); without it a source's target is its number of documents to
+    names targets for sources (those it doesn't name keep their share of the
+    documents); without it a source's target is its number of documents to
     the power ``temperature``. Targets are rounded to ``slots`` parts of the
     mixture; sources too small for one part share a lane. A NULL source is a
     source of its own.
@@ -88,12 +88,15 @@ def mix_sources(
     The driver holds one figure per source and one frame of ``slots`` blocks.
     """
     spark = docs.sparkSession
-    named = docs.withColumn("_lane_name", F.coalesce(F.col("source").cast("string"), F.lit("\0")))
-    sizes = {r["_lane_name"]: r["count"] for r in named.groupBy("_lane_name").count().collect()}
+    laned = docs.withColumn("_lane_name", F.coalesce(F.col("source").cast("string"), F.lit("\0")))
+    sizes = {r["_lane_name"]: r["count"] for r in laned.groupBy("_lane_name").count().collect()}
     if weights is None:
         targets = {s: n**temperature for s, n in sizes.items()}
     else:
-        targets = {s: float(weights.get(s, 0)) for s in sizes}
+        named = {s: float(weights[s]) for s in sizes if weights.get(s, 0) > 0}
+        others = {s: n for s, n in sizes.items() if s not in named}
+        rest = sum(sizes[s] for s in named)
+        targets = others | {s: w * rest / sum(named.values()) for s, w in named.items()}
     total = sum(targets.values()) or 1.0
     own = sorted(s for s in sizes if targets[s] * slots >= total)
     small = [s for s in sizes if s not in set(own)]
@@ -125,7 +128,7 @@ def mix_sources(
     )
 
     ranked = with_rank(
-        named.withColumn("_lane", lane_table[F.col("_lane_name")]), "_lane", ["doc_id"], "_rank"
+        laned.withColumn("_lane", lane_table[F.col("_lane_name")]), "_lane", ["doc_id"], "_rank"
     ).withColumn("_of", figures[F.col("_lane")])
     docs_in_lane, share = F.col("_of.col1"), F.col("_of.col2")
     last_epoch = F.floor((F.floor(F.lit(length) / slots) + 1) * share * block_docs / docs_in_lane)
