@@ -35,8 +35,9 @@ def digests(text: str | None) -> np.ndarray:
     for paragraph in PARAGRAPH.findall(text or ""):
         times = seen.get(paragraph, 0)
         seen[paragraph] = times + 1
-        found.append(xxhash.xxh3_64_intdigest(paragraph, times))
-    return np.array(found, np.uint64)
+        # No paragraph holds a line break, so the count can't be mistaken for text.
+        found.append(xxhash.xxh3_64_intdigest(f"{paragraph}\n{times}" if times else paragraph))
+    return np.unique(np.array(found, np.uint64))
 
 
 def mixed(values: np.ndarray, seed: int) -> np.ndarray:
