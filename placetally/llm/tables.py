@@ -102,6 +102,7 @@ def with_neighbours(df: DataFrame, order: Sequence[str], values: dict[str, Colum
         .withColumn("_own", run * width + F.size(F.filter(F.get(runs, run), lambda start: start <= F.col("_key"))) - 1)
         .withColumn("_block", F.explode(copies))
         .drop("_key", "_run")
+        .repartition("_block")  # here, so that the values below aren't shuffled beside the columns they copy
     )
     beside = Window.partitionBy("_block").orderBy(*order)
     value = F.struct(*[c.alias(n) for n, c in values.items()])
