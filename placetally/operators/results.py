@@ -8,7 +8,7 @@ can be published again with a higher running total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.functions.eventtime import parse_iso_instant
@@ -37,6 +37,15 @@ def encode_result_records(counts: DataFrame, tz: str = "UTC") -> DataFrame:
     )
 
 
+def _member(value: Column, json_type: str, sql_type: str) -> Column:
+    """A JSON member as ``sql_type``, NULL unless the JSON holds exactly ``json_type``."""
+    return F.when(F.schema_of_variant(value) == json_type, F.try_variant_get(value, "$", sql_type))
+
+
+def _bound(period: Column, name: str) -> Column:
+    return parse_iso_instant(F.try_variant_get(period, f"$.{name}", "string"))
+
+
 def _decoded(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     parsed = decode_json_object(bytes_to_text(F.col("value")), RESULT_SCHEMA)
     staged = records.select(
@@ -51,10 +60,10 @@ def _decoded(records: DataFrame, keep: tuple[str, ...]) -> DataFrame:
         "key_text",
         "key_shown",
         ok.alias("is_object"),
-        F.when(ok, F.col("_r.country")).alias("country"),
-        F.when(ok, F.col("_r.count")).alias("count"),
-        F.when(ok, parse_iso_instant(F.col("_r.time_period.start"))).alias("window_start"),
-        F.when(ok, parse_iso_instant(F.col("_r.time_period.end"))).alias("window_end"),
+        F.when(ok, _member(F.col("_r.country"), "STRING", "string")).alias("country"),
+        F.when(ok, _member(F.col("_r.count"), "BIGINT", "bigint")).alias("count"),
+        F.when(ok, _bound(F.col("_r.time_period"), "start")).alias("window_start"),
+        F.when(ok, _bound(F.col("_r.time_period"), "end")).alias("window_end"),
     )
 
 

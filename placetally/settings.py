@@ -29,19 +29,13 @@ def tweet_schema(fields=TWEET_FIELDS) -> T.StructType:
 
 TWEET_SCHEMA = tweet_schema()
 
+# Members of a result's JSON value. They are read as they come, so that one of
+# another type than expected doesn't void the others.
 RESULT_SCHEMA = T.StructType(
     [
-        T.StructField("country", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField(
-            "time_period",
-            T.StructType(
-                [
-                    T.StructField("start", T.StringType()),
-                    T.StructField("end", T.StringType()),
-                ]
-            ),
-        ),
+        T.StructField("country", T.VariantType()),
+        T.StructField("count", T.VariantType()),
+        T.StructField("time_period", T.VariantType()),
         T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )

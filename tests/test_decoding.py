@@ -186,6 +186,42 @@ def test_iso_instants(spark):
     assert got == [want for _, want in ISO_TEXTS]
 
 
+# Result values made up for the test, most with one member of a wrong type.
+PERIOD = '{"start":"2026-03-12T11:25:00.000Z","end":"2026-03-12T11:30:00.000Z"}'
+RESULTS = [
+    # (value, country, count, whether the window reads, reason for rejection)
+    ('{"country":"Peru","count":3,"time_period":' + PERIOD + "}", "Peru", 3, True, None),
+    ('{"country":"Peru","count":"three","time_period":' + PERIOD + "}", "Peru", None, True, "incomplete"),
+    ('{"country":"Peru","count":3.5,"time_period":' + PERIOD + "}", "Peru", None, True, "incomplete"),
+    ('{"country":"Peru","count":99999999999999999999,"time_period":' + PERIOD + "}", "Peru", None, True, "incomplete"),
+    ('{"country":7,"count":3,"time_period":' + PERIOD + "}", None, 3, True, "incomplete"),
+    ('{"country":null,"count":true,"time_period":' + PERIOD + "}", None, None, True, "incomplete"),
+    ('{"country":"Peru","count":3,"time_period":"noon"}', "Peru", 3, False, "incomplete"),
+    ('{"country":"Peru","count":3,"time_period":{"start":5}}', "Peru", 3, False, "incomplete"),
+    ('{"country":"Peru"}', "Peru", None, False, "incomplete"),
+    ('{"country":"Peru","count":3,"time_period":' + PERIOD + "} or so }", None, None, False, "not_json"),
+    ('{"country":"Peru","count":3}{"country":"Peru"}', None, None, False, "not_json"),
+]
+
+
+def test_one_bad_result_member_leaves_the_others(spark):
+    from placetally.operators.results import decode_result_records, result_rejects
+    from placetally.streaming.lookup import country_matches
+
+    records = spark.createDataFrame(
+        [(i, 0, bytearray(b"country_count"), bytearray(r[0].encode())) for i, r in enumerate(RESULTS)],
+        "partition int, offset bigint, key binary, value binary",
+    )
+    decoded = {r["partition"]: r for r in decode_result_records(records).collect()}
+    for i, (value, country, count, window, _) in enumerate(RESULTS):
+        got = decoded[i]
+        assert (got["country"], got["count"]) == (country, count), value
+        assert (got["window_start"] is not None, got["window_end"] is not None) == (window, window), value
+    rejects = {r["partition"]: r["reason"] for r in result_rejects(records).collect()}
+    assert rejects == {i: r[4] for i, r in enumerate(RESULTS) if r[4]}
+    assert country_matches(records, "PERU").count() == sum(r[1] == "Peru" for r in RESULTS)
+
+
 def test_typed_tweets_sink_holds_every_record_once(spark, data_root):
     folder = data_root / "odd"
     typed = typed_records(pd.read_parquet(folder / "tweet_records.parquet"))
