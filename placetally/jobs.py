@@ -13,7 +13,6 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,6 +133,11 @@ def top_places_per_window(spark: SparkSession, tables: str) -> DataFrame:
     return C.top_places(_backfill_counts(spark, tables), 10)
 
 
+def top_hashtags_per_place(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten most used hashtags of every place and day."""
+    return C.top_hashtags(_valid(spark, tables, fields=("msg", *COUNT_FIELDS)), 10)
+
+
 def folder_counts_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """Per-place 5-minute counts over every line of the input folder, written as a table."""
     tweets = TW.valid_tweets(TW.typed_lines(_lines(spark, tables), fields=COUNT_FIELDS))
@@ -239,6 +243,11 @@ def topic_late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     return Q.late_arrivals(windowed, LATENESS)
 
 
+def feed_quiet_periods(spark: SparkSession, tables: str) -> DataFrame:
+    """Stretches of 25 minutes or more in which the tweet topic received nothing."""
+    return Q.quiet_periods(_records(spark, tables), "25 minutes")
+
+
 # The folder stream's rules, replayed in batch
 
 
@@ -270,10 +279,7 @@ def published_results(spark: SparkSession, path: str) -> DataFrame:
 
     A run that published nothing leaves no folder; that reads as no records.
     """
-    try:
-        records = spark.read.parquet(path)
-    except AnalysisException:
-        records = spark.createDataFrame([], "key binary, value binary, topic string")
+    records = sinks.read_if_written(spark, path, "key binary, value binary, topic string")
     decoded = R.decode_result_records(records, keep=("key", "value"))
     return decoded.select(
         F.col("key").cast("string").alias("key"),
@@ -301,6 +307,23 @@ def topic_counts_publish(spark: SparkSession, tables: str) -> DataFrame:
     return published_results(spark, sink.path)
 
 
+def result_topic_repair(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the closed counts that the result topic lacks or shows too low, and return them."""
+    expected = topic_counts_publish(spark, tables)
+    repairs = R.missing_results(expected, result_dedup(spark, tables))
+    path = f"{job_dir(spark, 'result_topic_repair')}/{RESULT_TOPIC}"
+    records = R.encode_result_records(repairs).select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.lit(RESULT_TOPIC).alias("topic"), "country", "window_start", "window_end",
+    )
+    previous = repairs.select("country", "window_start", "window_end", "previous")
+    records.join(previous, ["country", "window_start", "window_end"]).select("key", "value", "topic", "previous").write.parquet(path)
+    published = spark.read.parquet(path)
+    return R.decode_result_records(published, keep=("previous",)).select(
+        "country", "window_start", "window_end", "count", "previous"
+    )
+
+
 def continuous_counts_live(spark: SparkSession, tables: str, interval: str = "1 second") -> DataFrame:
     """The count as a continuous query on a processing-time trigger.
 
@@ -326,7 +349,7 @@ def counts_snapshot_complete(spark: SparkSession, tables: str) -> DataFrame:
     records = read_topic_dump(spark, f"{tables}/tweet_records.parquet", stream=True)
     settings = CountSettings(output_mode="complete")
     table = "counts_snapshot_" + run.rsplit("-", 1)[-1]
-    query = snapshot_counts(records, f"{run}/snapshot", f"{run}/checkpoint", settings, Trigger(drain=True), table)
+    query = snapshot_counts(records, table, f"{run}/snapshot", f"{run}/checkpoint", settings, Trigger(drain=True))
     sinks.run_to_end(query, drain=True)
     return spark.read.table(table).select(*C.COUNT_COLUMNS)
 

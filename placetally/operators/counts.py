@@ -84,3 +84,23 @@ def top_places(counts: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select(
         "window_start", "window_end", F.col("rank").cast("int").alias("rank"), "country", "count"
     )
+
+
+# '#' and the letters, marks, decimal digits and underscores after it; a mark can't come first.
+HASHTAG = r"#([\p{L}\p{Nd}_][\p{L}\p{M}\p{Nd}_]*)"
+
+
+def top_hashtags(tweets: DataFrame, limit: int = 10) -> DataFrame:
+    """country, day, rank, tag, tweets: the hashtags that most tweets of a place use on a UTC day.
+
+    Tags are compared in lower case and count once per tweet; ties go to the
+    tag that comes first in code-point order.
+    """
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("msg", F.lit(HASHTAG), F.lit(1)), F.lower))
+    seconds = F.unix_seconds("event_time")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86_400).cast("int"))
+    used = tweets.select(F.col("place").alias("country"), day.alias("day"), F.explode(tags).alias("tag"))
+    counts = used.groupBy("country", "day", "tag").agg(F.count(F.lit(1)).alias("tweets"))
+    order = Window.partitionBy("country", "day").orderBy(F.col("tweets").desc(), "tag")
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)
+    return ranked.select("country", "day", "rank", "tag", "tweets")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from placetally.functions.eventtime import seconds_between
 from placetally.operators.tweets import decode_records, is_valid, with_event_time
 from placetally.settings import COUNT_FIELDS
-from placetally.storage import ensure_checkpoint_dir
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 
@@ -147,61 +146,61 @@ def approx_users_per_window(windowed: DataFrame, rsd: float | None = None) -> Da
     )
 
 
-def arrival_watermarks(windowed: DataFrame, lateness: str = "1 minute", blocks: int | None = None) -> DataFrame:
-    """Add ``watermark``: the latest event time among strictly earlier arrivals, minus ``lateness``.
-
-    Arrival order is (timestamp, partition, offset). The prefix maximum is a
-    two-level scan that never puts the topic in one task:
-
-    1. range-partition the rows on the arrival order into ``blocks`` balanced,
-       contiguous blocks, and checkpoint them so the blocks stay fixed;
-    2. the maximum of every block, then an exclusive running maximum over the
-       blocks (one row per block, a tiny single-task window);
-    3. an exclusive running maximum inside each block, combined with the
-       maximum of all earlier blocks.
+def late_arrivals(windowed: DataFrame, lateness: str = "1 minute") -> DataFrame:
+    """Valid tweets whose window had closed before they arrived, in arrival order.
 
-    The sampling behind range partitioning splits a busy second across blocks,
-    because (partition, offset) makes the order total. Pass only the columns
-    needed: they are what the checkpoint stores.
+    A tweet is late when its window end is at or before the watermark in force
+    at its arrival: the latest event time among strictly earlier arrivals, by
+    (timestamp, partition, offset), minus ``lateness``.
+
+    Tweets are first reduced to the earliest arrival of each event time within
+    an arrival minute. The running maximum then needs one row per minute, and
+    a tweet finds its own watermark from the maximum before its minute and the
+    event times that had raised it by then. So no task orders the tweets, and
+    a busy minute is combined before it is shuffled.
     """
-    spark = windowed.sparkSession
-    ensure_checkpoint_dir(spark)
-    n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c) for c in ARRIVAL_ORDER]
-    ranged = (
-        windowed.repartitionByRange(n, *order)
-        .withColumn("_block", F.spark_partition_id())
-        .checkpoint(eager=True)
+    lag = F.expr(f"INTERVAL {lateness}")
+    order = F.struct(*ARRIVAL_ORDER)
+    tweets = windowed.select(
+        *ARRIVAL_ORDER, "place", "event_time", "window_end", F.date_trunc("minute", "timestamp").alias("minute")
     )
-    block_max = ranged.groupBy("_block").agg(F.max("event_time").alias("_block_max"))
-    before_block = block_max.select(
-        "_block",
-        F.max("_block_max")
-        .over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_block"),
-    )
-    inside = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = ranged.withColumn("_before_row", F.max("event_time").over(inside)).join(
-        before_block, on="_block", how="inner"
+    firsts = tweets.groupBy("minute", "event_time").agg(F.min(order).alias("first"))
+    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (
+        firsts.groupBy("minute")
+        .agg(F.max("event_time").alias("top"), F.collect_list(F.struct("event_time", "first")).alias("steps"))
+        .withColumn("before", F.max("top").over(before))
+        .select(
+            "minute",
+            "before",
+            F.greatest("before", "top").alias("highest"),
+            F.filter("steps", lambda s: F.col("before").isNull() | (s["event_time"] > F.col("before"))).alias("steps"),
+        )
     )
-    latest = F.greatest(F.col("_before_block"), F.col("_before_row"))
-    return scanned.withColumn("watermark", latest - F.expr(f"INTERVAL {lateness}")).drop(
-        "_block", "_before_block", "_before_row"
+    raised = F.filter("steps", lambda s: s["first"] < order)
+    latest = F.greatest("before", F.array_max(F.transform(raised, lambda s: s["event_time"])))
+    possible = tweets.join(minutes, "minute").where(F.col("window_end") <= F.col("highest") - lag)
+    late = possible.withColumn("watermark", latest - lag).where(F.col("window_end") <= F.col("watermark"))
+    return late.orderBy(*ARRIVAL_ORDER).select(
+        "partition", "offset", "place", "event_time", "window_end", "watermark"
     )
 
 
-def late_arrivals(windowed: DataFrame, lateness: str = "1 minute") -> DataFrame:
-    """Valid tweets whose window had closed before they arrived.
+def quiet_periods(records: DataFrame, at_least: str = "25 minutes") -> DataFrame:
+    """quiet_from, quiet_until, seconds: stretches of ``at_least`` without any record on the topic.
 
-    A tweet is late when its window end is at or before the watermark in force
-    at its arrival (see ``arrival_watermarks``). Rows come in arrival order;
-    only the late rows are sorted.
+    Every record counts, whatever it holds. Arrivals are reduced to the first
+    and last of each minute, so only one row per minute is put in order;
+    ``at_least`` must therefore be longer than a minute.
     """
-    narrow = windowed.select(*ARRIVAL_ORDER, "place", "event_time", "window_end")
-    marked = arrival_watermarks(narrow, lateness)
-    late = marked.where(F.col("window_end") <= F.col("watermark"))
-    return late.orderBy(*ARRIVAL_ORDER).select(
-        "partition", "offset", "place", "event_time", "window_end", "watermark"
+    minutes = records.groupBy(F.date_trunc("minute", "timestamp").alias("minute")).agg(
+        F.min("timestamp").alias("quiet_until"), F.max("timestamp").alias("last")
+    )
+    gaps = minutes.withColumn("quiet_from", F.lag("last").over(Window.orderBy("minute")))
+    return gaps.where(F.col("quiet_until") >= F.col("quiet_from") + F.expr(f"INTERVAL {at_least}")).select(
+        "quiet_from",
+        "quiet_until",
+        F.floor(seconds_between(F.col("quiet_until"), F.col("quiet_from"))).cast("bigint").alias("seconds"),
     )
 
 

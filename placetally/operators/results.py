@@ -148,6 +148,17 @@ def reconcile(published: DataFrame, recomputed: DataFrame) -> DataFrame:
     return joined.select(*keys, "published", "recomputed", status.alias("status"))
 
 
+def missing_results(expected: DataFrame, published: DataFrame) -> DataFrame:
+    """Expected counts that readers lack or see too low, with the ``previous`` published count.
+
+    Both sides have one row per exact (country, window).
+    """
+    keys = ["country", "window_start", "window_end"]
+    seen = published.select(*keys, F.col("count").alias("previous"))
+    joined = expected.select(*keys, "count").join(seen, keys, "left")
+    return joined.where(F.col("previous").isNull() | (F.col("previous") < F.col("count")))
+
+
 def publish_latency(records: DataFrame) -> DataFrame:
     """partition, offset, country, window_end, published_at, latency_seconds per complete result.
 

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -114,35 +116,59 @@ def batch_folder_writer(path: str):
     return write
 
 
-def snapshot_writer(path: str, table: str | None = None):
-    """A ``foreachBatch`` function that replaces the table at ``path`` with each batch.
+def snapshot_writer(path: str, table: str):
+    """A ``foreachBatch`` function that makes each batch the content of the catalog table ``table``.
 
-    With ``table`` the data is also the catalog table of that name, so the
-    latest snapshot can be queried by name.
+    The batch is written to one of two folders under ``path`` in turn, and the
+    table is pointed at it afterwards, so readers always find a whole snapshot.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        writer = batch.write.mode("overwrite").format("parquet")
-        if table:
-            writer.option("path", path).saveAsTable(table)
+        spark = batch.sparkSession
+        folder = f"{path}/{('even', 'odd')[batch_id % 2]}"
+        batch.write.mode("overwrite").parquet(folder)
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(table)
         else:
-            writer.save(path)
+            spark.catalog.createTable(table, folder, "parquet")
 
     return write
 
 
-def latest_by_key(changes: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
-    """The upserted table: for each key, the row of its latest batch.
+def read_if_written(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The Parquet files under ``path``, or no rows if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    Each batch of an update-mode stream holds only the groups it changed;
-    taking the newest row per key merges those changes into one keyed table
-    without rewriting it on every batch.
+
+def upsert_writer(path: str, staging: str, keys: list[str], time: str):
+    """A ``foreachBatch`` function that merges each batch into a Parquet table with one row per ``keys``.
+
+    The table is partitioned by the UTC day of ``time``, one of the keys, and
+    only days that the batch changes are written again. They are merged under
+    ``staging`` first, as Spark can't overwrite what it reads. Merging a
+    replayed batch again changes nothing.
     """
-    values = [c for c in changes.columns if c not in keys and c != order]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), F.col(order)).alias("_row")
-    )
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        day = F.floor(F.unix_seconds(time) / 86_400).cast("int")
+        changed = batch.withColumn("day", day)
+        days = [r["day"] for r in changed.select("day").distinct().collect()]  # a batch spans few days
+        kept = read_if_written(spark, path, changed.schema).where(F.col("day").isin(days)).join(changed, keys, "left_anti")
+        merged = f"{staging}/batch_id={batch_id}"
+        kept.select(*changed.columns).unionByName(changed).write.mode("overwrite").parquet(merged)
+        (
+            spark.read.schema(changed.schema).parquet(merged)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+        )
+
+    return write
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:

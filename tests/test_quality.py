@@ -219,3 +219,62 @@ def test_golden_sample(spark):
         {"country": "Lima", "count": 1, "time_period": {"start": "2020-07-13T03:50:00.000+08:00", "end": "2020-07-13T03:55:00.000+08:00"}},
     ]
     assert values == {json.dumps(e, sort_keys=True) for e in expected}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_top_hashtags(spark, data_root, scale):
+    import regex
+
+    folder = data_root / scale
+    used = defaultdict(Counter)
+    for r in valid_rows(folder):
+        tags = {t.lower() for t in regex.findall(r"#([\p{L}\p{Nd}_][\p{L}\p{M}\p{Nd}_]*)", r["msg"] or "")}
+        used[(r["place"], r["event_time"].date())].update(tags)
+    want = Counter()
+    for (place, day), tags in used.items():
+        for rank, (tag, n) in enumerate(sorted(tags.items(), key=lambda x: (-x[1], x[0]))[:10], 1):
+            want[(place, day, rank, tag, n)] += 1
+    got = Counter(tuple(r) for r in jobs.top_hashtags_per_place(spark, str(folder)).collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_feed_quiet_periods(spark, data_root, scale):
+    folder = data_root / scale
+    times = sorted(set(pd.read_parquet(folder / "tweet_records.parquet")["timestamp"]))
+    want = Counter(
+        (micros(a), micros(b), (micros(b) - micros(a)) // 10**6)
+        for a, b in zip(times, times[1:]) if b - a >= timedelta(minutes=25)
+    )
+    got = spark_rows(jobs.feed_quiet_periods(spark, str(folder)), ["quiet_from", "quiet_until", "seconds"])
+    assert_same(got, want)
+
+
+def test_repair_brings_readers_up_to_date(spark, data_root):
+    from placetally.operators.results import missing_results
+
+    folder = str(data_root / "sf0.01")
+    published = {(r["country"], r["window_start"]): r["count"] for r in jobs.result_dedup(spark, folder).collect()}
+    expected = {(r["country"], r["window_start"]): r["count"] for r in jobs.topic_counts_publish(spark, folder).collect()}
+    want = {k: (n, published.get(k)) for k, n in expected.items() if published.get(k, -1) < n}
+    repairs = jobs.result_topic_repair(spark, folder)
+    assert {(r["country"], r["window_start"]): (r["count"], r["previous"]) for r in repairs.collect()} == want
+    assert missing_results(repairs, repairs).count() == 0
+
+
+def test_late_arrivals_within_one_second(spark):
+    # Made-up arrivals: many in the same second, told apart by partition and offset only.
+    rows = [(i % 3, i, 600 + (i * 37) % 900) for i in range(300)]
+    frame = spark.createDataFrame(rows, "partition int, offset bigint, t long").selectExpr(
+        "partition", "offset", "timestamp_seconds(2000) AS timestamp", "'P' AS place", "timestamp_seconds(t) AS event_time",
+        "timestamp_seconds((t div 300 + 1) * 300) AS window_end",
+    )
+    from placetally.operators.quality import late_arrivals
+
+    want, latest = [], 0
+    for partition, offset, t in sorted(rows):
+        if (t // 300 + 1) * 300 <= latest - 60:
+            want.append((partition, offset, latest - 60))
+        latest = max(latest, t)
+    got = late_arrivals(frame).selectExpr("partition", "offset", "unix_seconds(watermark)").collect()
+    assert [tuple(r) for r in got] == want

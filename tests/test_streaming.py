@@ -120,9 +120,9 @@ def test_topic_publish_and_follow(spark, scratch):
     assert [r["count"] for r in spark.read.parquet(str(scratch / "matches")).collect()] == [4]
 
     snapshot = snapshot_counts(read_topic_dump(spark, str(scratch / "topic"), stream=True),
-                               str(scratch / "snapshot"), str(scratch / "ck-snap"))
+                               "snapshot_" + scratch.name.replace("-", "_"), str(scratch / "snapshot"), str(scratch / "ck-snap"))
     sinks.run_to_end(snapshot, drain=True)
-    assert spark.read.parquet(str(scratch / "snapshot")).count() == 4
+    assert spark.read.table("snapshot_" + scratch.name.replace("-", "_")).count() == 4
 
 
 def test_update_mode_publishes_running_totals(spark, scratch):
@@ -210,3 +210,42 @@ def test_folder_backfill_reads_files_as_a_batch(spark, scratch):
     counts = count_by_place(valid_tweets(typed_lines(lines, keep=("file_path",))))
     got = sorted((r["country"], r["window_start"].strftime("%H:%M"), r["count"]) for r in counts.collect())
     assert got == [("Japan", "10:00", 3), ("Japan", "10:05", 1), ("Paris", "10:00", 1)]
+
+
+def test_snapshot_table_changes_only_when_its_data_is_written(spark, scratch):
+    table = "snapshot_" + scratch.name.replace("-", "_")
+    write = sinks.snapshot_writer(str(scratch / "snapshot"), table)
+    write(spark.range(3), 0)
+    before = spark.read.table(table)
+    write(spark.range(5), 1)
+    assert before.count() == 3
+    assert spark.read.table(table).count() == 5
+
+
+def test_upsert_merges_each_batch_and_replays_alike(spark, scratch):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    write = sinks.upsert_writer(str(scratch / "table"), str(scratch / "staging"), ["country", "at"], "at")
+
+    def batch(*rows):
+        return spark.createDataFrame(list(rows), "country string, at string, count long").withColumn("at", F.col("at").cast("timestamp"))
+
+    def table():
+        return sorted((r["country"], r["at"].day, r["count"]) for r in spark.read.parquet(str(scratch / "table")).collect())
+
+    write(batch(("Japan", "2026-03-02", 1), ("Peru", "2026-03-03", 2)), 0)
+    assert table() == [("Japan", 2, 1), ("Peru", 3, 2)]
+    for _ in range(2):  # the second time as a replay
+        write(batch(("Japan", "2026-03-02", 5), ("Lima", "2026-03-02", 1)), 1)
+        assert table() == [("Japan", 2, 5), ("Lima", 2, 1), ("Peru", 3, 2)]
+    write(batch(), 2)
+    assert len(table()) == 3
+
+
+def test_only_a_missing_folder_reads_as_nothing(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    assert sinks.read_if_written(spark, str(scratch / "none"), "a int").count() == 0
+    spark.range(1).write.parquet(str(scratch / "some"))
+    with pytest.raises(AnalysisException):
+        sinks.read_if_written(spark, str(scratch / "some"), "id long, id long")
