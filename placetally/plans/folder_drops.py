@@ -21,10 +21,10 @@ per-drop table, which Spark broadcasts when its measured size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placetally.operators.tweets import is_valid, typed_lines
+from placetally.operators.tweets import decode_tweets, is_valid, with_event_time
 from placetally.settings import COUNT_FIELDS
 from placetally.sources.folders import has_text
 
@@ -34,89 +34,75 @@ def _interval(duration: str):
 
 
 def classify_lines(lines: DataFrame, width: str = "5 minutes") -> DataFrame:
-    """Every non-blank line with its drop, validity, event time and window."""
-    typed = typed_lines(lines, keep=("file_name", "line_no", "modified"), fields=COUNT_FIELDS)
-    window = F.window("event_time", width)
+    """Every line with its drop, whether it has text, event time and window.
+
+    ``latest`` is the event time of a valid line and NULL for all others.
+    """
+    marked = lines.withColumn("has_text", has_text(F.col("line")))
+    keep = ("file_name", "line_no", "modified", "has_text")
+    typed = with_event_time(decode_tweets(marked, F.col("line"), keep, COUNT_FIELDS))
+    # window() drops rows without a time, so those get one here and lose its window below.
+    window = F.window(F.coalesce("event_time", F.timestamp_seconds(F.lit(0))), width)
     return typed.select(
         "file_name",
         "line_no",
         F.col("modified").alias("drop_time"),
+        "has_text",
         "place",
         "event_time",
-        is_valid(F.col("place"), F.col("event_time")).alias("valid"),
+        F.when(is_valid(F.col("place"), F.col("event_time")), F.col("event_time")).alias("latest"),
         F.when(F.col("event_time").isNotNull(), window.start).alias("window_start"),
         F.when(F.col("event_time").isNotNull(), window.end).alias("window_end"),
     )
 
 
-def drop_progress(lines: DataFrame, lateness: str = "1 minute", classified: DataFrame | None = None) -> DataFrame:
-    """One row per drop: sizes, the running latest event time and the watermarks.
+def drop_tallies(lines: DataFrame, width: str = "5 minutes") -> DataFrame:
+    """The lines counted per drop, place and window: input_rows, valid and latest.
+
+    Lines of a place and window are valid together or not at all, so these
+    counts are all that per-drop and per-window figures need.
+    """
+    return classify_lines(lines, width).groupBy("drop_time", "place", "window_start", "window_end").agg(
+        F.count_if("has_text").alias("input_rows"), F.count("latest").alias("valid"), F.max("latest").alias("latest")
+    )
+
 
-    drop_time, drop_index (0-based), files, lines (all rows), input_rows
-    (rows with non-space text), valid, max_event_time (latest valid event time
-    in this and earlier drops), watermark (max_event_time - lateness, in force
+def with_watermarks(drops: DataFrame, lateness: str = "1 minute") -> DataFrame:
+    """Add the watermarks to a table with one row per drop: drop_time and latest, its latest valid event time.
+
+    Added: drop_index (0-based), max_event_time (latest valid event time in
+    this and earlier drops), watermark (max_event_time - lateness, in force
     for the next drop), watermark_before (in force for this drop) and
     watermark_before_previous (in force for the previous drop).
     """
-    if classified is None:
-        classified = classify_lines(lines)
-    per_drop = lines.groupBy(F.col("modified").alias("drop_time")).agg(
-        F.countDistinct("file_name").alias("files"),
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(has_text(F.col("line")), F.lit(1))).alias("input_rows"),
-    )
-    per_drop_valid = classified.where(F.col("valid")).groupBy("drop_time").agg(
-        F.count(F.lit(1)).alias("valid"),
-        F.max("event_time").alias("_drop_max"),
-    )
-    drops = per_drop.join(per_drop_valid, on="drop_time", how="left").fillna(0, subset=["valid"])
     ordered = Window.orderBy("drop_time")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lag = _interval(lateness)
     return (
         drops.withColumn("drop_index", F.row_number().over(ordered) - 1)
-        .withColumn("max_event_time", F.max("_drop_max").over(running))
-        .withColumn("watermark", F.col("max_event_time") - lag)
+        .withColumn("max_event_time", F.max("latest").over(running))
+        .withColumn("watermark", F.col("max_event_time") - _interval(lateness))
         .withColumn("watermark_before", F.lag("watermark", 1).over(ordered))
         .withColumn("watermark_before_previous", F.lag("watermark", 2).over(ordered))
-        .select(
-            "drop_time",
-            F.col("drop_index").cast("int").alias("drop_index"),
-            "files",
-            "lines",
-            "input_rows",
-            F.col("valid").cast("bigint").alias("valid"),
-            "max_event_time",
-            "watermark",
-            "watermark_before",
-            "watermark_before_previous",
-        )
+        .drop("latest")
     )
 
 
-def _replay(lines: DataFrame, width: str, lateness: str) -> tuple[DataFrame, DataFrame]:
-    """The per-drop table and every valid line with its fate.
+def _replay(rows: DataFrame, lateness: str, *figures: Column) -> tuple[DataFrame, DataFrame]:
+    """The per-drop table, with ``figures`` of each drop, and every valid row with its fate.
 
-    The lines are read in two passes, one for the per-drop maxima and one to
-    judge each line against them; both share one classification, and the
-    per-drop table they meet in has one row per drop.
+    ``rows`` are classified lines or tallies of them. They are read in two
+    passes, one for the per-drop maxima and one to judge each row against them.
     """
-    classified = classify_lines(lines, width)
-    drops = drop_progress(lines, lateness, classified)
+    drops = with_watermarks(rows.groupBy("drop_time").agg(F.max("latest").alias("latest"), *figures), lateness)
     marks = drops.select("drop_time", "drop_index", "watermark_before_previous")
-    joined = classified.where(F.col("valid")).join(marks, on="drop_time", how="inner")
+    joined = rows.where(F.col("latest").isNotNull()).join(marks, on="drop_time", how="inner")
     late = F.coalesce(F.col("window_end") <= F.col("watermark_before_previous"), F.lit(False))
     return drops, joined.withColumn("late", late).drop("watermark_before_previous")
 
 
-def line_fates(lines: DataFrame, width: str = "5 minutes", lateness: str = "1 minute") -> DataFrame:
-    """Valid lines with ``late`` (dropped by the stream) and their drop's index."""
-    return _replay(lines, width, lateness)[1]
-
-
 def late_lines(lines: DataFrame, width: str = "5 minutes", lateness: str = "1 minute") -> DataFrame:
     """file_name, line_no, place, event_time, window_end, drop_time of every late line."""
-    return line_fates(lines, width, lateness).where(F.col("late")).select(
+    return _replay(classify_lines(lines, width), lateness)[1].where(F.col("late")).select(
         "file_name", "line_no", "place", "event_time", "window_end", "drop_time"
     )
 
@@ -157,7 +143,7 @@ def window_closings(windows: DataFrame, drops: DataFrame) -> DataFrame:
 def _emissions(drops: DataFrame, fates: DataFrame) -> DataFrame:
     groups = fates.where(~F.col("late")).groupBy(
         F.col("place").alias("country"), "window_start", "window_end"
-    ).agg(F.count(F.lit(1)).alias("count"), F.min("drop_index").alias("first_index"))
+    ).agg(F.sum("valid").alias("count"), F.min("drop_index").alias("first_index"))
     closings = window_closings(groups, drops)
     drop_times = drops.select(F.col("drop_index").alias("closing_index"), F.col("drop_time").alias("emitted_at"))
     return groups.join(closings, on="window_end", how="inner").join(drop_times, on="closing_index", how="left")
@@ -172,7 +158,7 @@ def append_emissions(lines: DataFrame, width: str = "5 minutes", lateness: str =
     and first_index (first drop with a counted line). Groups whose window no
     batch closes are not emitted.
     """
-    drops, fates = _replay(lines, width, lateness)
+    drops, fates = _replay(drop_tallies(lines, width), lateness)
     return _emissions(drops, fates).where(F.col("closing_index").isNotNull()).select(
         "country", "window_start", "window_end", "count", "closing_index", "emitted_at", "first_index"
     )
@@ -186,11 +172,11 @@ def batch_metrics(lines: DataFrame, width: str = "5 minutes", lateness: str = "1
     -1 at its closing drop, summed over the drops. Late lines, openings and
     closings are tallied per drop in one aggregation over their union.
     """
-    drops, fates = _replay(lines, width, lateness)
+    drops, fates = _replay(drop_tallies(lines, width), lateness, F.sum("input_rows").alias("input_rows"))
     groups = _emissions(drops, fates)
     zero, one = F.lit(0), F.lit(1)
     events = (
-        fates.where(F.col("late")).select("drop_index", one.alias("late"), zero.alias("opened"), zero.alias("closed"))
+        fates.where(F.col("late")).select("drop_index", F.col("valid").alias("late"), zero.alias("opened"), zero.alias("closed"))
         .unionByName(groups.select(F.col("first_index").alias("drop_index"), zero.alias("late"), one.alias("opened"), zero.alias("closed")))
         .unionByName(
             groups.where(F.col("closing_index").isNotNull()).select(
@@ -222,10 +208,8 @@ def update_emissions(lines: DataFrame, width: str = "5 minutes", lateness: str =
     drop_time, country, window_start, window_end, count. A group appears at
     each drop where it gains a counted line; count is its running total.
     """
-    counted = line_fates(lines, width, lateness).where(~F.col("late"))
-    per_drop = counted.groupBy(
-        "drop_time", "drop_index", F.col("place").alias("country"), "window_start", "window_end"
-    ).agg(F.count(F.lit(1)).alias("gained"))
+    counted = _replay(drop_tallies(lines, width), lateness)[1].where(~F.col("late"))
+    per_drop = counted.withColumnsRenamed({"place": "country", "valid": "gained"})
     running = (
         Window.partitionBy("country", "window_start")
         .orderBy("drop_index")
@@ -242,6 +226,11 @@ def update_emissions(lines: DataFrame, width: str = "5 minutes", lateness: str =
 
 def watermark_progress(lines: DataFrame, lateness: str = "1 minute") -> DataFrame:
     """drop_time, files, lines, valid, max_event_time, watermark for each drop."""
-    return drop_progress(lines, lateness).select(
-        "drop_time", "files", "lines", "valid", "max_event_time", "watermark"
+    per_file = classify_lines(lines).groupBy("drop_time", "file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("latest").alias("valid"), F.max("latest").alias("latest")
+    )
+    drops = per_file.groupBy("drop_time").agg(
+        F.count("file_name").alias("files"), F.sum("lines").alias("lines"), F.sum("valid").alias("valid"),
+        F.max("latest").alias("latest"),
     )
+    return with_watermarks(drops, lateness).select("drop_time", "files", "lines", "valid", "max_event_time", "watermark")

@@ -49,3 +49,11 @@ def test_count_shuffles_once_on_its_key(spark, data_root, capsys):
 def test_top_places_limit_runs_before_the_shuffle(spark, data_root, capsys):
     text = plan_text(jobs.top_places_per_window(spark, str(data_root / "sf0.01")), capsys)
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+@pytest.mark.parametrize("job, scans", [(jobs.folder_watermark_progress, 1), (jobs.folder_late_rows, 2), (jobs.folder_update_emissions, 2)])
+def test_folder_replay_decodes_once_for_each_pass(spark, data_root, capsys, job, scans):
+    df = job(spark, str(data_root / "sf0.001"))
+    df.collect()
+    final = plan_text(df, capsys).split("== Initial Plan ==")[0].split("== Physical Plan ==")[-1]
+    assert final.count("from_json(") <= scans
