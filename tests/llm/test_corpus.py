@@ -161,6 +161,21 @@ def test_pages_lose_shared_lines_and_furniture(spark):
     assert found == [(1, "T & T\nOne two"), (2, "First text"), (3, "Second text"), (4, ""), (4, ""), (5, "")]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    importable(spark)
+    # Made-up pages: a run of copies longer than a block of the order, one of them with another date.
+    story = "".join(f"<p>Part {i} of a story told at some length</p>" for i in range(6))
+    pages = [(i, f"http://a.example/a?utm={i}", f"<p>Welcome</p>{story}<p>Day {i % 2}</p>") for i in range(40)]
+    pages += [(50, "http://a.example/b", "<p>Welcome</p><p>Something else that nobody has read before</p>")]
+    pages += [(i, "http://b.example/a", story) for i in (60, 61, 61)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = sorted((r["page_id"], r["text"]) for r in html_text.main_text(frame).collect())
+    told = "\n".join(f"Part {i} of a story told at some length" for i in range(6))
+    assert found == [(i, f"{told}\nDay {i % 2}") for i in range(40)] + [
+        (50, "Something else that nobody has read before"), (60, told), (61, told), (61, told)
+    ]
+
+
 def test_benchmark_leaks(spark, docs, nothing):
     items = [(7, "Seven tired poets watch from their small boat, while nobody else is there at all"), (8, None), (9, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
