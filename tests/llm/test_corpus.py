@@ -176,6 +176,20 @@ def test_copies_of_a_page_keep_their_text(spark):
     ]
 
 
+def test_pages_with_an_article_show_their_menus_to_others(spark):
+    importable(spark)
+    pages = [
+        (1, "http://a.example/1", "<p>Welcome</p><div>First text</div><p>Contact</p>"),
+        (2, "http://a.example/2", "<article>Only this</article>"),
+        (3, "http://a.example/3", "<p>Welcome</p><article>Second text</article><p>Contact</p>"),
+        (4, "http://a.example/4", "<p>Welcome</p><div>Third text</div><p>Contact</p>"),
+    ]
+    for some in (pages, pages[:3], pages[2:]):
+        found = html_text.main_text(spark.createDataFrame(some, "page_id long, url string, html string")).collect()
+        want = {1: "First text", 2: "Only this", 3: "Second text", 4: "Third text"}
+        assert {r["page_id"]: r["text"] for r in found} == {i: want[i] for i, *_ in some}
+
+
 def test_benchmark_leaks(spark, docs, nothing):
     items = [(7, "Seven tired poets watch from their small boat, while nobody else is there at all"), (8, None), (9, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
