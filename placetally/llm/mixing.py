@@ -77,12 +77,13 @@ def mix_sources(
     names targets for sources (those it doesn't name keep their share of the
     documents); without it a source's target is its number of documents to
     the power ``temperature``. Targets are rounded to ``slots`` parts of the
-    mixture; sources too small for one part share a lane. A NULL source is a
-    source of its own.
+    mixture; sources too small for one part, or for one block of the whole
+    mixture, share a lane. A NULL source is a source of its own.
 
     The mixture runs until every document has been in it once, so nothing is
     lost; a source whose target exceeds its documents starts over, in the same
-    order. Added columns: epoch (0 for a document's first time), release,
+    order. A source's last, partly filled block doesn't make the mixture longer:
+    its target is raised by less than a block instead. Added columns: epoch (0 for a document's first time), release,
     deadline and slot (in blocks), and position, unique over the mixture.
     Repeated rows count as documents of their own. An empty table stays empty.
     The driver holds one figure per source and one frame of ``slots`` blocks.
@@ -98,7 +99,9 @@ def mix_sources(
         rest = sum(sizes[s] for s in named)
         targets = others | {s: w * rest / sum(named.values()) for s, w in named.items()}
     total = sum(targets.values()) or 1.0
-    own = sorted(s for s in sizes if targets[s] * slots >= total)
+    # Blocks until the source that takes longest has had all its documents.
+    blocks = max([1.0, *(n * total / targets[s] / block_docs for s, n in sizes.items())])
+    own = sorted(s for s in sizes if targets[s] * min(slots, blocks) >= total)
     small = [s for s in sizes if s not in set(own)]
     lanes = {s: i for i, s in enumerate(own)} | {s: len(own) for s in small}
     lane_docs = {i: sizes[s] for s, i in lanes.items() if i < len(own)}
@@ -106,6 +109,7 @@ def mix_sources(
     if small:
         lane_docs[len(own)] = sum(sizes[s] for s in small)
         lane_weights[len(own)] = max(sum(targets[s] for s in small), total / slots)
+    lane_weights = {lane: max(w, -(-lane_docs[lane] // block_docs) * total / blocks) for lane, w in lane_weights.items()}
 
     turns = frame(whole_shares(lane_weights, slots)) if sizes else []
     per_frame: dict[int, list[int]] = {}

@@ -98,6 +98,15 @@ def test_mixture_keeps_all_and_its_shares(docs, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+@pytest.mark.parametrize("rare", [1, 300])
+def test_mixture_of_few_documents_is_short(spark, rare):
+    sources = [str(i % 10) for i in range(5000)] + [f"rare {i}" for i in range(rare)]
+    frame = spark.createDataFrame(list(enumerate(sources)), "doc_id long, source string")
+    rows = mixing.mix_sources(frame).select("doc_id", "position").collect()
+    assert {r["doc_id"] for r in rows} == set(range(len(sources)))
+    assert len(rows) < 1.2 * len(sources)
+
+
 def test_near_duplicates_equal_brute_force(docs, nothing, monkeypatch):
     monkeypatch.setattr(near_dups, "SMALL_LIST", 2)
     rows = made_up()
