@@ -39,12 +39,20 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The documents in their sources' target shares: those of small sources come as often as their epochs."""
-    return mix_sources(docs).select(*docs.columns)
+    """The documents in the order of the mixture, in their sources' target shares.
+
+    Those of small sources come as often as their epochs. Written files hold
+    the order by their numbers.
+    """
+    return mix_sources(docs).orderBy("position").select(*docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Each document's shard of 40 and slot in it."""
+    """Each document's shard of 40 and slot in it.
+
+    Of the mixture this keeps how often each document comes, not the order:
+    equal texts share a shard, and slots follow a hash of doc_id.
+    """
     return shard_documents(docs, shards=40)
 
 

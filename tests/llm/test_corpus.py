@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from placetally.llm import decontaminate, fingerprints, html_text, language, mixing, near_dups, shards, token_counts, token_files
 from placetally.llm.chat import chat_digests
 from placetally.llm.tables import importable, with_neighbours, with_rank
@@ -107,6 +108,11 @@ def test_mixture_of_few_documents_is_short(spark, rare):
     assert len(rows) < 1.2 * len(sources)
 
 
+def test_mixture_stage_keeps_the_order(spark, docs):
+    mixture = sorted(mixing.mix_sources(docs).collect(), key=lambda r: r["position"])
+    assert [r["doc_id"] for r in corpus_pipeline.mixed(spark, docs, "").collect()] == [r["doc_id"] for r in mixture]
+
+
 def test_near_duplicates_equal_brute_force(docs, nothing, monkeypatch):
     monkeypatch.setattr(near_dups, "SMALL_LIST", 2)
     rows = made_up()
