@@ -33,8 +33,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
+    """Documents that hold no benchmark item; one of under five words must be the whole document, as any text may hold it."""
+    leaks = benchmark_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet"), short_inside=False)
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 

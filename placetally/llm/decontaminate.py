@@ -81,8 +81,37 @@ def weighted_similarity(left: Column, right: Column) -> Column:
     return shared / (F.size(left) + F.size(right) - shared)
 
 
+def short_leaks(worded: DataFrame, items: DataFrame, lengths: list[int], inside: bool) -> DataFrame:
+    """The first place of each item of one shingle in each document (doc_id, words), for items of ``lengths`` words.
+
+    Unless ``inside``, only documents that consist of the item count.
+    """
+    n_words, at = F.size("words"), F.col("at")
+    runs = [
+        F.when(
+            at + n <= n_words if inside else n_words == n,
+            F.struct(F.lit(n).alias("n_words"), F.xxhash64(*[F.get("words", at + k) for k in range(n)]).alias("hash")),
+        )
+        for n in lengths
+    ]
+    return (
+        worded.select("doc_id", "words", F.posexplode("words").alias("at", "word"))
+        .select("doc_id", F.col("at").alias("start_word"), F.explode(F.array_compact(F.array(*runs))).alias("run"))
+        .select("doc_id", "start_word", "run.*")
+        .join(items.select("item_id", "n_words", F.get("shingles", F.lit(0)).alias("hash")), ["n_words", "hash"])
+        .groupBy("doc_id", "item_id", "n_words")
+        .agg(F.min("start_word").alias("start_word"))
+        .select("doc_id", "item_id", "start_word", "n_words", F.lit(1.0).alias("similarity"), F.lit(0).alias("distance"))
+    )
+
+
 def benchmark_leaks(
-    docs: DataFrame, benchmark: DataFrame, shingle: int = 5, similarity: float = 0.8, radius: int = 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    shingle: int = 5,
+    similarity: float = 0.8,
+    radius: int = 20,
+    short_inside: bool = True,
 ) -> DataFrame:
     """Where documents hold benchmark items: one row per document and item.
 
@@ -93,6 +122,10 @@ def benchmark_leaks(
     Items and documents without words match nothing. Items that share a text
     are all reported; repeated document rows are reported once.
 
+    An item of fewer than ``shingle`` words is found where its words follow
+    each other. Such phrases also occur by chance: without ``short_inside``
+    they only match documents that consist of them.
+
     Only windows that share a shingle with some item can reach the similarity,
     so only those are fingerprinted: they are lined up on each shared shingle.
     At a similarity of 0.8 fingerprints differ by about 10 bits, and by more
@@ -106,6 +139,9 @@ def benchmark_leaks(
         .withColumn("fingerprint", simhash(F.col("shingles"))),
         "benchmark_items",
     )
+    short = items.where(F.col("n_words") < shingle)
+    lengths = sorted(r["n_words"] for r in short.select("n_words").distinct().collect())  # fewer than ``shingle``
+    items = items.where(F.col("n_words") >= shingle)
     anchors = items.select("n_words", F.posexplode("shingles").alias("offset", "hash")).distinct()
     anchors = anchors.groupBy("hash").agg(F.collect_set(F.struct("n_words", "offset")).alias("places"))
     if anchors.count() <= BROADCAST_ROWS:
@@ -148,4 +184,7 @@ def benchmark_leaks(
         .where(F.col("similarity") >= similarity)
     )
     best = F.max_by(F.struct("start_word", "n_words", "similarity", "distance"), F.struct("similarity", -F.col("start_word")))
-    return near.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    found = near.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    if not lengths:
+        return found
+    return found.union(short_leaks(worded, F.broadcast(short) if short.count() <= BROADCAST_ROWS else short, lengths, short_inside))

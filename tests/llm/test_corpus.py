@@ -214,6 +214,19 @@ def test_benchmark_leaks(spark, docs, nothing):
     assert decontaminate.benchmark_leaks(nothing, benchmark).count() == 0
 
 
+def test_short_benchmark_items(spark):
+    importable(spark)
+    texts = [(1, "We saw: the LAZY dog, and then the lazy dog again"), (2, "The lazy dog!"), (3, "the lazy old dog sleeps a lot"), (4, "dog")]
+    items = [(7, "the lazy dog"), (8, "Dog"), (9, "the lazy dog"), (10, "we saw the lazy dog")]
+    frames = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {tuple(r) for r in decontaminate.benchmark_leaks(*frames).collect()}
+    phrase = {(d, i, start, 3, 1.0, 0) for d, start in ((1, 2), (2, 0)) for i in (7, 9)}
+    word = {(1, 8, 4, 1, 1.0, 0), (2, 8, 2, 1, 1.0, 0), (3, 8, 3, 1, 1.0, 0), (4, 8, 0, 1, 1.0, 0)}
+    assert found == phrase | word | {(1, 10, 0, 5, 1.0, 0)}
+    whole = {tuple(r)[:2] for r in decontaminate.benchmark_leaks(*frames, short_inside=False).collect()}
+    assert whole == {(2, 7), (2, 9), (4, 8), (1, 10)}
+
+
 def test_ranks_and_neighbours(docs):
     ranks = [r["place"] for r in with_rank(docs, "lang", ["doc_id"], "place").where("lang IS NULL").collect()]
     assert sorted(ranks) == list(range(len(ranks)))
