@@ -166,10 +166,11 @@ def late_arrivals(windowed: DataFrame, lateness: str = "1 minute") -> DataFrame:
     )
     firsts = tweets.groupBy("minute", "event_time").agg(F.min(order).alias("first"))
     before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    tops = tweets.groupBy("minute").agg(F.max("event_time").alias("top")).withColumn("before", F.max("top").over(before))
     minutes = (
         firsts.groupBy("minute")
-        .agg(F.max("event_time").alias("top"), F.collect_list(F.struct("event_time", "first")).alias("steps"))
-        .withColumn("before", F.max("top").over(before))
+        .agg(F.collect_list(F.struct("event_time", "first")).alias("steps"))
+        .join(tops, "minute")
         .select(
             "minute",
             "before",

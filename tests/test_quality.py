@@ -278,3 +278,14 @@ def test_late_arrivals_within_one_second(spark):
         latest = max(latest, t)
     got = late_arrivals(frame).selectExpr("partition", "offset", "unix_seconds(watermark)").collect()
     assert [tuple(r) for r in got] == want
+
+
+def test_late_arrivals_order_only_minutes(spark, capsys):
+    from placetally.operators.quality import late_arrivals
+
+    columns = "partition int, offset long, timestamp timestamp, place string, event_time timestamp, window_end timestamp"
+    capsys.readouterr()
+    late_arrivals(spark.createDataFrame([], columns)).explain(mode="formatted")
+    parts = [part.strip().split("\n") for part in capsys.readouterr().out.split("\n\n")]
+    windows = [part for part in parts if part[0].endswith(") Window")]
+    assert windows and all(part[1].startswith("Input [2]: [minute#") for part in windows)
