@@ -36,6 +36,28 @@ def parse_creation_time(text: Column) -> Column:
     )
 
 
+def parse_common_time(text: Column) -> Column:
+    """A tweet's time in one of the forms that producers use by mistake, else NULL.
+
+    In order: the creation-time form, its day with one digit or two;
+    ``yyyy-MM-ddTHH:mm:ssZ``; milliseconds since 1970 in 13 digits, rounded
+    down to the second. Spaces around the text don't matter.
+    """
+    text = F.trim(text)
+    rest = F.substring(text, 5, 1 << 30)
+    one_digit = CREATION_TIME_SHAPE.replace("[0-9]{2} ", "[0-9]{1,2} ", 1)
+    return (
+        F.when(rest.rlike(one_digit), F.try_to_timestamp(rest, F.lit("MMM d HH:mm:ss Z yyyy")))
+        .when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+        .when(text.rlike("^[0-9]{13}$"), F.timestamp_seconds(F.floor(text.try_cast("bigint") / 1000)))
+    )
+
+
+def utc_date(instant: Column) -> Column:
+    """The UTC date of an instant, whatever the session's zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+
+
 def parse_iso_instant(text: Column) -> Column:
     """ISO-8601 text with milliseconds and a zone ('Z' or '+08:00') as an instant."""
     return F.try_to_timestamp(text, F.lit(ISO_INSTANT_PATTERN))

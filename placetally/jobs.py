@@ -16,24 +16,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placetally.functions.eventtime import utc_date
 from placetally.operators import counts as C
+from placetally.operators import places as P
 from placetally.operators import quality as Q
 from placetally.operators import results as R
 from placetally.operators import tweets as TW
+from placetally.operators import users as U
 from placetally.plans import folder_drops as FD
 from placetally.settings import COUNT_FIELDS, TWEET_FIELDS, CountSettings
 from placetally.sources.folders import read_line_table
+from placetally.sources.positions import after_history
 from placetally.sources.topics import read_topic_dump
 from placetally.storage import job_dir
 from placetally.streaming import sinks
-from placetally.streaming.counts import publish_counts, snapshot_counts
-from placetally.streaming.lookup import country_matches, follow_country, sink_typed_tweets
+from placetally.streaming.compaction import appending_writer, merge_files
+from placetally.streaming.counts import (
+    counts_from_records,
+    publish_changed_width,
+    publish_counts,
+    publish_trusted_counts,
+    set_aside_ahead,
+    snapshot_counts,
+)
+from placetally.streaming.lookup import country_matches, follow_country, sink_typed_tweets, typed_tweets
+from placetally.streaming.published import collect_results, stored_results
 from placetally.streaming.sinks import TopicFolder, Trigger
+from placetally.streaming.state import open_groups
 
 WINDOW = "5 minutes"
 LATENESS = "1 minute"
 LOOKUP_COUNTRY = "veloria"
 RESULT_TOPIC = "counts.out"
+TWEET_TOPIC = "tweets.raw"
 
 
 def _records(spark: SparkSession, tables: str) -> DataFrame:
@@ -138,6 +153,23 @@ def top_hashtags_per_place(spark: SparkSession, tables: str) -> DataFrame:
     return C.top_hashtags(_valid(spark, tables, fields=("msg", *COUNT_FIELDS)), 10)
 
 
+def merged_place_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-place 5-minute counts with the spellings of each place added up."""
+    stored = f"{job_dir(spark, 'merged_place_counts')}/counts"
+    _backfill_counts(spark, tables).write.parquet(stored)
+    return P.merged_counts(spark.read.parquet(stored))
+
+
+def inferred_place_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-place 5-minute counts, and those of tweets without a place, by where their user last tweeted from."""
+    return P.inferred_counts(TW.typed_records(_records(spark, tables), fields=("user", *COUNT_FIELDS)), WINDOW)
+
+
+def place_trends(spark: SparkSession, tables: str) -> DataFrame:
+    """Each place's hourly counts against the day before and the same hour a week before."""
+    return P.trends(hourly_place_counts(spark, tables))
+
+
 def folder_counts_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """Per-place 5-minute counts over every line of the input folder, written as a table."""
     tweets = TW.valid_tweets(TW.typed_lines(_lines(spark, tables), fields=COUNT_FIELDS))
@@ -206,6 +238,31 @@ def quarantine_summary(spark: SparkSession, tables: str) -> DataFrame:
     return TW.quarantine_summary(TW.quarantine(_records(spark, tables)))
 
 
+def quarantine_redrive(spark: SparkSession, tables: str) -> DataFrame:
+    """Send quarantined tweets whose time is readable in another form to the tweet topic again, and return them as sent.
+
+    What stays in quarantine is written as a table of its own.
+    """
+    run = job_dir(spark, "quarantine_redrive")
+    records = _records(spark, tables)
+    recovered = TW.recovered_tweets(records).where("event_time IS NOT NULL")
+    sink = TopicFolder(f"{run}/{TWEET_TOPIC}", TWEET_TOPIC)
+    sink.send(TW.encode_tweets(recovered))
+    TW.quarantine(records).join(recovered, ["partition", "offset"], "left_anti").write.parquet(f"{run}/quarantine")
+
+    sent = spark.read.parquet(sink.path)
+    origin = [F.col("headers")[n]["value"].cast("string").cast(t).alias(c) for n, (c, t) in enumerate((("partition", "int"), ("offset", "bigint")))]
+    tweets = TW.valid_tweets(TW.typed_records(sent.select("value", *origin)))
+    return tweets.select("partition", "offset", "user", "place", "event_time", "msg")
+
+
+def distinct_users_by_period(spark: SparkSession, tables: str) -> DataFrame:
+    """Users of every place per day and week, estimated from stored summaries of its 5-minute windows."""
+    stored = f"{job_dir(spark, 'user_summaries')}/table"
+    U.user_summaries(_windowed(spark, tables, fields=("user", *COUNT_FIELDS))).write.parquet(stored)
+    return U.users_by_period(spark.read.parquet(stored))
+
+
 def place_variant_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Places whose spellings differ only by letter case."""
     return Q.place_variant_groups(_valid(spark, tables))
@@ -343,6 +400,68 @@ def continuous_counts_live(spark: SparkSession, tables: str, interval: str = "1
     return published_results(spark, sink.path)
 
 
+def _publish_backlog(spark: SparkSession, tables: str, job: str, publish, **settings) -> DataFrame:
+    """Publish the counts of the whole tweet topic with ``publish``, and return them as read back."""
+    run = job_dir(spark, job)
+    records = read_topic_dump(spark, f"{tables}/tweet_records.parquet", stream=True)
+    sink = TopicFolder(f"{run}/{RESULT_TOPIC}", RESULT_TOPIC)
+    sinks.run_to_end(publish(records, sink, f"{run}/checkpoint", name=None, **settings), drain=True)
+    return published_results(spark, sink.path).select(*C.COUNT_COLUMNS)
+
+
+def live_counts_from_latest(spark: SparkSession, tables: str, start: str = "2026-03-09T00:00:00Z") -> DataFrame:
+    """Counts of a new job that begins at the topic's latest position at ``start`` and leaves its history alone."""
+
+    def publish(records: DataFrame, sink: TopicFolder, checkpoint: str, name: str | None):
+        return publish_counts(after_history(records, _records(spark, tables), start, checkpoint), sink, checkpoint, name=name)
+
+    return _publish_backlog(spark, tables, "live_counts_from_latest", publish)
+
+
+def window_width_change(spark: SparkSession, tables: str, switch: str = "2026-03-09T00:00:00Z") -> DataFrame:
+    """Counts in 5-minute windows before ``switch`` and in 60-minute windows from then on."""
+    return _publish_backlog(
+        spark, tables, "window_width_change", publish_changed_width, switch=switch, later_window="60 minutes"
+    )
+
+
+def trusted_counts_publish(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts without re-sent tweets and without those stamped in the future, which get a folder of their own."""
+    aside = job_dir(spark, "tweets_stamped_ahead")
+    records = read_topic_dump(spark, f"{tables}/tweet_records.parquet", stream=True)
+    sinks.run_to_end(set_aside_ahead(records, f"{aside}/table", f"{aside}/checkpoint"), drain=True)
+    return _publish_backlog(spark, tables, "trusted_counts_publish", publish_trusted_counts)
+
+
+def stream_state_size(spark: SparkSession, tables: str) -> DataFrame:
+    """Open groups of the count after each day's records, in update and in complete mode.
+
+    The topic is archived by day of arrival, and each day's folder is one batch
+    of a run that goes on from the checkpoint of the day before.
+    """
+    run = job_dir(spark, "stream_state_size")
+    _records(spark, tables).withColumn("day", utc_date(F.col("timestamp"))).write.partitionBy("day").parquet(f"{run}/archive")
+    days = [r["day"] for r in spark.read.parquet(f"{run}/archive").select("day").distinct().orderBy("day").collect()]
+    sizes = []
+    for mode in ("update", "complete"):
+        checkpoint = f"{run}/{mode}"
+        for day in days:
+            records = read_topic_dump(spark, f"{run}/archive/day={day}", stream=True)
+            counts = counts_from_records(records, CountSettings(output_mode=mode))
+            query = sinks.run_to_end(sinks.start(counts.writeStream.format("noop"), checkpoint, Trigger(), mode), drain=True)
+            batch = next(p["batchId"] for p in query.recentProgress if p["numInputRows"])
+            sizes.append((mode, day, *open_groups(spark, checkpoint, batch).first()))
+    return spark.createDataFrame(sizes, "mode string, batch_date date, open_groups bigint, oldest_window timestamp")
+
+
+def published_results_table(spark: SparkSession, tables: str) -> DataFrame:
+    """Every published result once, from a table that follows the result topic."""
+    run = job_dir(spark, "published_results_table")
+    records = read_topic_dump(spark, f"{tables}/count_records.parquet", stream=True)
+    sinks.run_to_end(collect_results(records, f"{run}/table", f"{run}/checkpoint"), drain=True)
+    return stored_results(spark, f"{run}/table")
+
+
 def counts_snapshot_complete(spark: SparkSession, tables: str) -> DataFrame:
     """Complete-mode count of the tweet topic, replacing a snapshot table every batch."""
     run = job_dir(spark, "counts_snapshot_complete")
@@ -370,6 +489,18 @@ def typed_tweets_sink(spark: SparkSession, tables: str, table: str | None = None
     return spark.read.table(name)
 
 
+def typed_tweets_compaction(spark: SparkSession, tables: str, files: int = 24) -> DataFrame:
+    """Typed tweets appended in many small batches, whose files are merged while the stream goes on and at its end."""
+    run = job_dir(spark, "typed_tweets_compaction")
+    view = "typed_tweets_" + run.rsplit("-", 1)[-1]
+    _records(spark, tables).repartition(files).write.parquet(f"{run}/arrivals")
+    records = read_topic_dump(spark, f"{run}/arrivals", stream=True, max_files_per_trigger=files // 6)
+    writer = typed_tweets(records).writeStream.foreachBatch(appending_writer(view, f"{run}/table", merge_every=3))
+    sinks.run_to_end(sinks.start(writer, f"{run}/checkpoint", Trigger()), drain=True)
+    merge_files(spark, view, f"{run}/table")
+    return spark.read.table(view)
+
+
 def country_lookup_follow(spark: SparkSession, tables: str, country: str = LOOKUP_COUNTRY) -> DataFrame:
     """Follow the result topic from its earliest record, appending one country's results."""
     run = job_dir(spark, "country_lookup_follow")

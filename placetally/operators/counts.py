@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placetally.functions.eventtime import utc_date
+
 COUNT_COLUMNS = ("country", "window_start", "window_end", "count")
 
 
@@ -36,23 +38,23 @@ def count_by_place(tweets: DataFrame, width: str = "5 minutes", lateness: str |
     hash-partitioned on exactly the key later joins and lookups use.
     """
     if lateness:
-        counts = (
-            tweets.withWatermark("event_time", lateness)
-            .groupBy(F.window("event_time", width).alias("window"), "place")
-            .count()
-        )
-        return counts.select(
-            F.col("place").alias("country"),
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            F.col("count"),
-        )
+        return count_windows(tweets.withWatermark("event_time", lateness).withColumn("window", F.window("event_time", width)))
     windowed = assign_window(tweets.select("place", "event_time"), width)
     return windowed.groupBy(
         F.col("place").alias("country"), "window_start", "window_end"
     ).agg(F.count(F.lit(1)).alias("count"))
 
 
+def count_windows(tweets: DataFrame) -> DataFrame:
+    """country, window_start, window_end, count over a stream whose ``window`` carries its watermark."""
+    return tweets.groupBy("window", "place").count().select(
+        F.col("place").alias("country"),
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        F.col("count"),
+    )
+
+
 def place_totals(tweets: DataFrame) -> DataFrame:
     """country, total: valid tweets per exact place text over all time."""
     return tweets.groupBy(F.col("place").alias("country")).agg(F.count(F.lit(1)).alias("total"))
@@ -97,9 +99,7 @@ def top_hashtags(tweets: DataFrame, limit: int = 10) -> DataFrame:
     tag that comes first in code-point order.
     """
     tags = F.array_distinct(F.transform(F.regexp_extract_all("msg", F.lit(HASHTAG), F.lit(1)), F.lower))
-    seconds = F.unix_seconds("event_time")
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86_400).cast("int"))
-    used = tweets.select(F.col("place").alias("country"), day.alias("day"), F.explode(tags).alias("tag"))
+    used = tweets.select(F.col("place").alias("country"), utc_date(F.col("event_time")).alias("day"), F.explode(tags).alias("tag"))
     counts = used.groupBy("country", "day", "tag").agg(F.count(F.lit(1)).alias("tweets"))
     order = Window.partitionBy("country", "day").orderBy(F.col("tweets").desc(), "tag")
     ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= limit)

@@ -89,6 +89,11 @@ def for_country(results: DataFrame, country: str) -> DataFrame:
     return results.where(F.lower(F.col("country")) == F.lower(F.lit(country)))
 
 
+def complete_results(results: DataFrame) -> DataFrame:
+    """Decoded results that have a country, a count and both window bounds."""
+    return results.dropna(subset=["country", "count", "window_start", "window_end"])
+
+
 def collapse_results(results: DataFrame) -> DataFrame:
     """One row per exact (country, window): the largest count and the records seen.
 

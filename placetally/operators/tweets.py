@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placetally.functions.eventtime import parse_creation_time
+from placetally.functions.eventtime import parse_common_time, parse_creation_time
 from placetally.functions.payload import bytes_to_text, decode_json_object, is_json_object, parse_once
 from placetally.settings import COUNT_FIELDS, TWEET_FIELDS, tweet_schema
 from placetally.sources.folders import has_text
@@ -122,6 +122,30 @@ def quarantine(records: DataFrame) -> DataFrame:
     )
 
 
+def recovered_tweets(records: DataFrame) -> DataFrame:
+    """Records quarantined for their time, with ``event_time`` read in another common form (NULL if in none).
+
+    Columns: partition, offset, key, user, place, event_time, msg.
+    """
+    typed = typed_records(records, keep=("partition", "offset", "key"))
+    reason = quarantine_reason(F.col("decodable"), F.col("place"), F.col("event_time"))
+    late = typed.where(reason == BAD_TIME)
+    return late.withColumn("event_time", parse_common_time(F.col("creation_time_text"))).select(
+        "partition", "offset", "key", "user", "place", "event_time", "msg"
+    )
+
+
+def encode_tweets(tweets: DataFrame) -> DataFrame:
+    """key, value and headers of tweet records for ``tweets``, their creationTime in the standard form.
+
+    The headers say at which ``partition`` and ``offset`` the original lies.
+    """
+    payload = F.struct("user", "place", "msg", F.col("event_time").alias("creationTime"))
+    value = F.to_json(payload, {"timeZone": "UTC", "timestampFormat": "EEE MMM dd HH:mm:ss Z yyyy"})
+    origin = [F.struct(F.lit(c).alias("key"), F.col(c).cast("string").cast("binary").alias("value")) for c in ("partition", "offset")]
+    return tweets.select("key", value.cast("binary").alias("value"), F.array(*origin).alias("headers"))
+
+
 def quarantine_summary(quarantined: DataFrame) -> DataFrame:
     """Per reason: records, first_arrival, last_arrival."""
     return quarantined.groupBy("reason").agg(

@@ -348,3 +348,94 @@ FROM published p
 FULL OUTER JOIN counts c
   ON p.country = c.country AND p.window_start = c.window_start AND p.window_end = c.window_end
 """
+
+# A new job's counts: in each partition, what comes after the last record that arrived before the start.
+COUNTS_AFTER_START = _TWEETS + """
+, history AS (
+  SELECT "partition", max("offset") AS last FROM tweet_records
+  WHERE "timestamp" < TIMESTAMPTZ '2026-03-09 00:00:00+00' GROUP BY "partition"
+), live AS (
+  SELECT * FROM windowed LEFT JOIN history USING ("partition") WHERE "offset" > coalesce(last, -1)
+)
+SELECT place AS country, window_start, window_end, count(*) AS "count" FROM live
+WHERE window_end <= (SELECT max(event_time) FROM live) - INTERVAL 1 MINUTE
+GROUP BY ALL
+"""
+
+# Windows of 300 seconds before the switch and of 3600 from then on.
+COUNTS_OF_CHANGED_WIDTH = _TWEETS + """
+, sized AS (
+  SELECT place, epoch_us(event_time) // 1000000 AS secs,
+         CASE WHEN event_time < TIMESTAMPTZ '2026-03-09 00:00:00+00' THEN 300 ELSE 3600 END AS width
+  FROM valid
+)
+SELECT place AS country, to_timestamp(secs - secs % width) AS window_start, to_timestamp(secs - secs % width + width) AS window_end,
+       count(*) AS "count"
+FROM sized
+WHERE secs - secs % width + width <= (SELECT max(secs) FROM sized) - 60
+GROUP BY ALL
+"""
+
+# One tweet for each value, without those stamped over five minutes after their arrival.
+TRUSTED_COUNTS = _TWEETS + """
+, trusted AS (
+  SELECT DISTINCT value, place, event_time, window_start, window_end FROM windowed
+  WHERE event_time <= "timestamp" + INTERVAL 5 MINUTE
+)
+SELECT place AS country, window_start, window_end, count(*) AS "count" FROM trusted
+WHERE window_end <= (SELECT max(event_time) FROM trusted) - INTERVAL 1 MINUTE
+GROUP BY ALL
+"""
+
+DISTINCT_RESULTS = _RESULTS + """
+SELECT DISTINCT country, window_start, window_end, "count" FROM decoded_results
+WHERE country IS NOT NULL AND "count" IS NOT NULL AND window_start IS NOT NULL AND window_end IS NOT NULL
+"""
+
+TYPED_TWEETS = _TWEETS + """
+SELECT "partition", "offset", "user", place, event_time, msg FROM typed
+"""
+
+# Groups that each day's batch leaves open: all so far, or those that end after the watermark of the days before.
+STATE_SIZES = _TWEETS + """
+, days AS (
+  SELECT DISTINCT CAST(timezone('UTC', "timestamp") AS DATE) AS batch_date FROM tweet_records
+), seen AS (
+  SELECT place, window_start, window_end, min(CAST(timezone('UTC', "timestamp") AS DATE)) AS since FROM windowed GROUP BY ALL
+), watermarks AS (
+  SELECT batch_date, (SELECT max(event_time) FROM valid WHERE CAST(timezone('UTC', "timestamp") AS DATE) < batch_date)
+                     - INTERVAL 1 MINUTE AS watermark
+  FROM days
+)
+SELECT mode, batch_date, count(place) AS open_groups, min(window_start) AS oldest_window
+FROM watermarks CROSS JOIN (VALUES ('update'), ('complete')) AS modes(mode)
+LEFT JOIN seen ON since <= batch_date AND (mode = 'complete' OR watermark IS NULL OR window_end > watermark)
+GROUP BY ALL
+"""
+
+PLACE_TRENDS = _TWEETS + ", hourly AS (" + HOURLY_COUNTS.removeprefix(_TWEETS) + """)
+SELECT country, window_start, "count",
+       coalesce(CAST(sum("count") OVER day_before AS BIGINT), 0) AS day_before,
+       coalesce(CAST(sum("count") OVER week_before AS BIGINT), 0) AS week_before,
+       "count" * 24 / nullif(sum("count") OVER day_before, 0) AS ratio
+FROM hourly
+WINDOW day_before AS (PARTITION BY country ORDER BY window_start RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING),
+       week_before AS (PARTITION BY country ORDER BY window_start RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND INTERVAL 168 HOUR PRECEDING)
+"""
+
+# A tweet without a place takes the one of its user's latest valid tweet.
+INFERRED_COUNTS = _TWEETS + """
+, named AS (
+  SELECT "user", event_time, min(place COLLATE "binary") AS place FROM valid WHERE "user" IS NOT NULL GROUP BY "user", event_time
+), placeless AS (
+  SELECT "user", event_time FROM typed WHERE coalesce(place, '') = '' AND "user" IS NOT NULL AND event_time IS NOT NULL
+), counted AS (
+  SELECT place, event_time, 1 AS placed, 0 AS inferred FROM valid
+  UNION ALL
+  SELECT n.place, p.event_time, 0, 1 FROM placeless p ASOF JOIN named n ON p."user" = n."user" AND p.event_time >= n.event_time
+)
+SELECT place AS country, to_timestamp(epoch_us(event_time) // 300000000 * 300) AS window_start,
+       to_timestamp(epoch_us(event_time) // 300000000 * 300 + 300) AS window_end,
+       CAST(sum(placed) AS BIGINT) AS placed, CAST(sum(inferred) AS BIGINT) AS inferred
+FROM counted GROUP BY ALL
+"""

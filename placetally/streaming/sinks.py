@@ -6,6 +6,7 @@ so readers of the result topic collapse repeats (``operators.results``).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -48,6 +49,10 @@ class KafkaTopic:
             .option("topic", self.topic)
         )
 
+    def send(self, records: DataFrame) -> None:
+        """Send a table of records, with their headers if it has any."""
+        records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.topic).save()
+
 
 @dataclass(frozen=True)
 class TopicFolder:
@@ -71,6 +76,10 @@ class TopicFolder:
         )
         return out.writeStream.foreachBatch(batch_folder_writer(self.path))
 
+    def send(self, records: DataFrame) -> None:
+        """Append a table of records, with their headers if it has any."""
+        records.withColumn("topic", F.lit(self.topic)).write.mode("append").parquet(self.path)
+
 
 def start(
     writer: DataStreamWriter,
@@ -119,19 +128,27 @@ def batch_folder_writer(path: str):
 def snapshot_writer(path: str, table: str):
     """A ``foreachBatch`` function that makes each batch the content of the catalog table ``table``.
 
-    The batch is written to one of two folders under ``path`` in turn, and the
-    table is pointed at it afterwards, so readers always find a whole snapshot.
+    Every attempt at a batch is written to a new folder under ``path``, and the
+    table is pointed at it afterwards. So readers always find a whole snapshot,
+    also while a batch is replayed after a crash. Of the folders that this
+    writer made, it deletes those older than the snapshot before the current
+    one, which readers may still be using.
     """
+    made = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        folder = f"{path}/{('even', 'odd')[batch_id % 2]}"
-        batch.write.mode("overwrite").parquet(folder)
+        folder = f"{path}/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(folder)
         if spark.catalog.tableExists(table):
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
             spark.catalog.refreshTable(table)
         else:
             spark.catalog.createTable(table, folder, "parquet")
+        made.append(folder)
+        if len(made) > 2:
+            old = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
 
     return write
 
@@ -150,18 +167,23 @@ def upsert_writer(path: str, staging: str, keys: list[str], time: str):
     """A ``foreachBatch`` function that merges each batch into a Parquet table with one row per ``keys``.
 
     The table is partitioned by the UTC day of ``time``, one of the keys, and
-    only days that the batch changes are written again. They are merged under
-    ``staging`` first, as Spark can't overwrite what it reads. Merging a
+    only days that the batch changes are written again. The batch is written to
+    ``staging`` once, so that its state step runs once, and merged from there;
+    so are the merged days, as Spark can't overwrite what it reads. Merging a
     replayed batch again changes nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         day = F.floor(F.unix_seconds(time) / 86_400).cast("int")
-        changed = batch.withColumn("day", day)
+        changes = f"{staging}/changes/batch_id={batch_id}"
+        batch.withColumn("day", day).write.mode("overwrite").parquet(changes)
+        changed = spark.read.parquet(changes)
         days = [r["day"] for r in changed.select("day").distinct().collect()]  # a batch spans few days
+        if not days:
+            return
         kept = read_if_written(spark, path, changed.schema).where(F.col("day").isin(days)).join(changed, keys, "left_anti")
-        merged = f"{staging}/batch_id={batch_id}"
+        merged = f"{staging}/merged/batch_id={batch_id}"
         kept.select(*changed.columns).unionByName(changed).write.mode("overwrite").parquet(merged)
         (
             spark.read.schema(changed.schema).parquet(merged)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,8 @@ def _cell(value):
             return None
         stamp = value if value.tzinfo else value.tz_localize("UTC")
         return int(stamp.tz_convert("UTC").value // 1000)
+    if type(value) is date:
+        value = pd.Timestamp(value)
     if hasattr(value, "timestamp") and hasattr(value, "tzinfo"):
         stamp = pd.Timestamp(value)
         stamp = stamp if stamp.tzinfo else stamp.tz_localize("UTC")
