@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placetally.llm.tables import with_rank
+from placetally.llm.tables import saved, with_rank
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,37 @@ def frame(shares: Mapping[int, int]) -> list[Turn]:
     return order
 
 
+def source_targets(sizes: DataFrame, weights: Mapping[str, float] | None, temperature: float) -> DataFrame:
+    """Add each source's ``target`` to ``sizes`` (_source, n); only their proportions matter."""
+    if weights is None:
+        return sizes.withColumn("target", F.pow("n", F.lit(temperature)))
+    given = F.from_json(F.lit(json.dumps({s: float(w) for s, w in weights.items() if w > 0})), "map<string,double>")
+    sizes = sizes.withColumn("given", given[F.col("_source")])
+    named = sizes.where("given IS NOT NULL").agg(F.sum("n").alias("n"), F.sum("given").alias("given")).first()
+    scale = named["n"] / named["given"] if named["n"] else 1.0
+    return sizes.select("_source", "n", F.coalesce(F.col("given") * scale, "n").cast("double").alias("target"))
+
+
+def small_lane(rows: DataFrame, small: DataFrame) -> DataFrame:
+    """The documents of ``small`` sources in one order, each source's spread evenly over it.
+
+    ``small`` has _source, n and times, how often documents of the source are
+    due; one of few documents repeats them. The k-th is due after the part
+    ``k / times`` of the lane, and the lane is in the order of these times.
+    """
+    ranked = with_rank(rows.join(small, "_source"), "_source", ["_id"], "_rank")
+    repeats = F.floor((F.col("times") - 1 - F.col("_rank")) / F.col("n"))
+    phase = F.pmod(F.xxhash64("_source"), F.lit(1000)) / 1000  # so that not all sources are due together
+    due = (F.col("_again") * F.col("n") + F.col("_rank") + phase) / F.col("times")
+    spread = (
+        ranked.withColumn("_repeats", repeats + 1)
+        .withColumn("_again", F.explode(F.sequence(F.lit(0).cast("bigint"), repeats)))
+        .withColumn("_due", due).drop("_rank", "n", "times")
+    )
+    parts = 256
+    return with_rank(spread, "_lane", ["_due", "_source", "_id"], "_rank", part=F.floor(F.col("_due") * parts).cast("int"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str, float] | None = None,
@@ -77,41 +108,44 @@ def mix_sources(
     names targets for sources (those it doesn't name keep their share of the
     documents); without it a source's target is its number of documents to
     the power ``temperature``. Targets are rounded to ``slots`` parts of the
-    mixture; sources too small for one part, or for one block of the whole
-    mixture, share a lane. A NULL source is a source of its own.
+    mixture. Sources too small for one part, or for one block of the whole
+    mixture, share a lane, in which each is still due as often as its own
+    target says. A NULL source is a source of its own.
 
     The mixture runs until every document has been in it once, so nothing is
     lost; a source whose target exceeds its documents starts over, in the same
     order. A source's last, partly filled block doesn't make the mixture longer:
-    its target is raised by less than a block instead. Added columns: epoch (0 for a document's first time), release,
-    deadline and slot (in blocks), and position, unique over the mixture.
+    its target is raised by less than a block instead. Added columns: epoch (0
+    for a document's first time), release, deadline and slot (in blocks), and
+    position, unique over the mixture. Where ``docs`` has a column of that name
+    already, it stays, and the added one is called ``mixture_epoch`` and so on.
     Repeated rows count as documents of their own. An empty table stays empty.
-    The driver holds one figure per source and one frame of ``slots`` blocks.
+
+    The driver holds one frame of ``slots`` blocks and a figure for each source
+    with a lane of its own, of which there are at most ``slots``.
     """
     spark = docs.sparkSession
-    laned = docs.withColumn("_lane_name", F.coalesce(F.col("source").cast("string"), F.lit("\0")))
-    sizes = {r["_lane_name"]: r["count"] for r in laned.groupBy("_lane_name").count().collect()}
-    if weights is None:
-        targets = {s: n**temperature for s, n in sizes.items()}
-    else:
-        named = {s: float(weights[s]) for s in sizes if weights.get(s, 0) > 0}
-        others = {s: n for s, n in sizes.items() if s not in named}
-        rest = sum(sizes[s] for s in named)
-        targets = others | {s: w * rest / sum(named.values()) for s, w in named.items()}
-    total = sum(targets.values()) or 1.0
+    rows = docs.select(
+        F.struct("*").alias("_row"), F.col("doc_id").alias("_id"),
+        F.coalesce(F.col("source").cast("string"), F.lit("\0")).alias("_source"),
+    )
+    sizes = source_targets(saved(rows.groupBy("_source").agg(F.count(F.lit(1)).alias("n")), "source_sizes"), weights, temperature)
     # Blocks until the source that takes longest has had all its documents.
-    blocks = max([1.0, *(n * total / targets[s] / block_docs for s, n in sizes.items())])
-    own = sorted(s for s in sizes if targets[s] * min(slots, blocks) >= total)
-    small = [s for s in sizes if s not in set(own)]
-    lanes = {s: i for i, s in enumerate(own)} | {s: len(own) for s in small}
-    lane_docs = {i: sizes[s] for s, i in lanes.items() if i < len(own)}
-    lane_weights = {lanes[s]: targets[s] for s in own}
-    if small:
-        lane_docs[len(own)] = sum(sizes[s] for s in small)
-        lane_weights[len(own)] = max(sum(targets[s] for s in small), total / slots)
+    longest = F.max(F.col("n") / F.col("target")) / block_docs
+    total, blocks = sizes.agg(F.coalesce(F.sum("target"), F.lit(1.0)), F.greatest(longest * F.sum("target"), F.lit(1.0))).first()
+    has_lane = F.col("target") * min(slots, blocks) >= total
+    own = sizes.where(has_lane).orderBy("_source").collect()
+    times = F.greatest("n", F.round(F.col("target") / total * blocks * block_docs)).cast("bigint")
+    small = sizes.where(~has_lane).select("_source", "n", times.alias("times"), "target")
+    due, small_target = small.agg(F.sum("times"), F.sum("target")).first()
+
+    lane_docs = {lane: s["n"] for lane, s in enumerate(own)}
+    lane_weights = {lane: s["target"] for lane, s in enumerate(own)}
+    if due:
+        lane_docs[len(own)], lane_weights[len(own)] = due, max(small_target, total / slots)
     lane_weights = {lane: max(w, -(-lane_docs[lane] // block_docs) * total / blocks) for lane, w in lane_weights.items()}
 
-    turns = frame(whole_shares(lane_weights, slots)) if sizes else []
+    turns = frame(whole_shares(lane_weights, slots)) if lane_docs else []
     per_frame: dict[int, list[int]] = {}
     for turn in turns:
         per_frame.setdefault(turn.lane, []).append(turn.slot)
@@ -126,28 +160,37 @@ def mix_sources(
         *[F.col("t")[i].alias(n) for i, n in enumerate(("_lane", "_turn", "_release", "_deadline", "_slot"))]
     )
     facts = json.dumps([[lane, n, len(per_frame[lane])] for lane, n in lane_docs.items()])
-    lane_table = F.from_json(F.lit(json.dumps({s: i for s, i in lanes.items()})), "map<string,bigint>")
+    lane_table = F.from_json(F.lit(json.dumps({s["_source"]: lane for lane, s in enumerate(own)})), "map<string,bigint>")
     figures = F.map_from_entries(
         F.transform(F.from_json(F.lit(facts), "array<array<bigint>>"), lambda x: F.struct(x[0], F.struct(x[1], x[2])))
     )
 
-    ranked = with_rank(
-        laned.withColumn("_lane", lane_table[F.col("_lane_name")]), "_lane", ["doc_id"], "_rank"
-    ).withColumn("_of", figures[F.col("_lane")])
+    laned = rows.withColumn("_lane", lane_table[F.col("_source")]).where("_lane IS NOT NULL")
+    columns = ["_row", "_lane", "_rank", "_repeats", "_again"]
+    ranked = with_rank(laned, "_lane", ["_id"], "_rank").withColumns({"_repeats": F.lit(1), "_again": F.lit(0)}).select(*columns)
+    if due:
+        shared = small_lane(rows.withColumn("_lane", F.lit(len(own)).cast("bigint")), small.drop("target"))
+        ranked = ranked.unionByName(shared.select(*columns))
+    ranked = ranked.withColumn("_of", figures[F.col("_lane")])
     docs_in_lane, share = F.col("_of.col1"), F.col("_of.col2")
-    last_epoch = F.floor((F.floor(F.lit(length) / slots) + 1) * share * block_docs / docs_in_lane)
-    epochs = ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("bigint"), last_epoch))).withColumn(
-        "_index", F.col("epoch") * docs_in_lane + F.col("_rank")
+    last_round = F.floor((F.floor(F.lit(length) / slots) + 1) * share * block_docs / docs_in_lane)
+    rounds = ranked.withColumn("_round", F.explode(F.sequence(F.lit(0).cast("bigint"), last_round))).withColumn(
+        "_index", F.col("_round") * docs_in_lane + F.col("_rank")
     )
     block = F.floor(F.col("_index") / block_docs)
     start = F.floor(block / share) * slots
+    slot = start + F.col("_slot")
+    added = {
+        "epoch": F.col("_round") * F.col("_repeats") + F.col("_again"),
+        "release": start + F.col("_release"),
+        "deadline": start + F.col("_deadline"),
+        "slot": slot,
+        "position": slot * block_docs + F.col("_index") % block_docs,
+    }
+    taken = {column.lower() for column in docs.columns}
     return (
-        epochs.withColumn("_turn", block % share)
+        rounds.withColumn("_turn", block % share)
         .join(F.broadcast(frames), ["_lane", "_turn"])  # `slots` rows
-        .withColumn("release", start + F.col("_release"))
-        .withColumn("deadline", start + F.col("_deadline"))
-        .withColumn("slot", start + F.col("_slot"))
-        .where(F.col("slot") < length)
-        .withColumn("position", F.col("slot") * block_docs + F.col("_index") % block_docs)
-        .select(*docs.columns, "epoch", "release", "deadline", "slot", "position")
+        .where(slot < length)
+        .select("_row.*", *[value.alias(f"mixture_{name}" if name in taken else name) for name, value in added.items()])
     )

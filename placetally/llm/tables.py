@@ -31,18 +31,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_rank(df: DataFrame, key: str, order: Sequence[str], name: str = "rank", parts: int = 256) -> DataFrame:
+def with_rank(
+    df: DataFrame, key: str, order: Sequence[str], name: str = "rank", parts: int = 256, part: Column | None = None
+) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... without gaps among the rows of each ``key``.
 
     The rows of a key are dealt over ``parts`` pieces by a hash of ``order``;
     each piece is numbered on its own and shifted by the sizes of the pieces
     before it, so a key that holds most rows is still spread over many tasks.
+    Ranks follow ``order`` within a piece only, unless ``part`` deals the rows
+    over numbered pieces in that order.
     ``df`` is read twice: pass a saved table or a cheap plan. Rows with a NULL
     key form one group. Rows equal in ``order`` are numbered in any order.
     """
     key_column = F.col(key)
     split = df.withColumn("_key", F.struct(key_column.alias("k"))).withColumn(
-        "_part", F.pmod(F.xxhash64(*order), F.lit(parts)).cast("int")
+        "_part", F.pmod(F.xxhash64(*order), F.lit(parts)).cast("int") if part is None else part
     )
     before = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = (

@@ -108,6 +108,29 @@ def test_mixture_of_few_documents_is_short(spark, rare):
     assert len(rows) < 1.2 * len(sources)
 
 
+def test_mixture_keeps_columns_of_any_name(spark):
+    frame = spark.createDataFrame([(i, "a", 7 * i, -i) for i in range(48)], "doc_id long, source string, Position int, slot int")
+    rows = mixing.mix_sources(frame).collect()
+    assert {(r["doc_id"], r["Position"], r["slot"]) for r in rows} == {(i, 7 * i, -i) for i in range(48)}
+    assert sorted(r["mixture_position"] for r in rows) == list(range(48))
+    kept = corpus_pipeline.mixed(spark, frame, "")
+    assert kept.columns == frame.columns and sorted(kept.collect()) == sorted(frame.collect())
+
+
+def test_small_sources_have_targets_of_their_own(spark):
+    # Two sources of the same small weight, one with a hundred times the documents of the other, beside a large one.
+    sources = ["large"] * 3000 + ["many"] * 200 + ["few"] * 2
+    frame = spark.createDataFrame(list(enumerate(sources)), "doc_id long, source string")
+    rows = sorted(mixing.mix_sources(frame, {"large": 0.98, "many": 0.01, "few": 0.01}, block_docs=4, slots=64).collect(), key=lambda r: r["position"])
+    assert {r["doc_id"] for r in rows} == set(range(len(sources)))
+    assert len({r["position"] for r in rows}) == len(rows) == len({(r["doc_id"], r["epoch"]) for r in rows})
+    so_far = {"many": 0, "few": 0, "large": 0}
+    for row in rows:
+        so_far[row["source"]] += 1
+        assert abs(so_far["many"] - so_far["few"]) <= 4  # a block
+    assert so_far["few"] >= 200
+
+
 def test_mixture_stage_keeps_the_order(spark, docs):
     mixture = sorted(mixing.mix_sources(docs).collect(), key=lambda r: r["position"])
     assert [r["doc_id"] for r in corpus_pipeline.mixed(spark, docs, "").collect()] == [r["doc_id"] for r in mixture]
