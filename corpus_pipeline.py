@@ -9,6 +9,7 @@ before the next one reads it, so a lost executor costs at most one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placetally.llm.decontaminate import benchmark_leaks
 from placetally.llm.language import language_of, train_language_model
@@ -44,7 +45,8 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     Those of small sources come as often as their epochs. Written files hold
     the order by their numbers.
     """
-    return mix_sources(docs).orderBy("position").select(*docs.columns)
+    rows = docs.select("doc_id", "source", F.struct("*").alias("row"))  # whatever the columns are called
+    return mix_sources(rows).orderBy("position").select("row.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
