@@ -13,9 +13,11 @@ of data that itself holds checksums stays telling.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,8 +28,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.llm.tables import saved
+from placetally.llm.token_counts import byte_symbols
 from placetally.storage import job_dir
 
+# Latin letters, then marks; an apostrophe may begin an ending like 's, which is another matter.
+LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 KEPT_WORDS = 1_000_000  # words that a Python worker remembers, about 200 MB
 BUFFER_BYTES = 4 << 20
 NO_ID = -(2**63)
@@ -65,25 +70,37 @@ def opened(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class WordIds(dict):
-    """The ids of each piece of text between spaces as bytes, asked of the tokenizer once."""
+    """The ids of each piece of text between spaces as bytes, worked out when first asked for."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already run side by side
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() < 1 << 16 else "<u4")
-        self[""] = b""
+        self.code = {2: "H", 4: "I"}[self.kind.itemsize]
+        self.symbols = dict(enumerate(byte_symbols()))
 
-    def encode(self, text: str) -> bytes:
-        """Spaces and line breaks end words in this tokenizer, so pieces between them are encoded apart."""
-        pieces = text.replace("\n", " ").split(" ")
+    def __missing__(self, piece: str) -> bytes:
+        """This tokenizer lower-cases letters and parts them from marks, so Latin words go straight to its merges."""
         if len(self) > KEPT_WORDS:
             self.clear()
-        new = [piece for piece in set(pieces) if piece not in self]
-        for piece, encoded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self[piece] = np.array(encoded.ids, self.kind).tobytes()
-        return b"".join(map(self.__getitem__, pieces))
+        if word := LATIN_WORD.fullmatch(piece):
+            letters, marks = word[1].lower(), word[2]
+            if letters == piece:
+                symbols = piece.encode().decode("latin-1").translate(self.symbols)
+                ids = array(self.code, [token.id for token in self.model.tokenize(symbols)]).tobytes()
+            else:
+                ids = self[letters] + self[marks]
+        else:
+            ids = array(self.code, self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        self[piece] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """Spaces and line breaks end words in this tokenizer, so pieces between them are encoded apart."""
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
