@@ -43,14 +43,16 @@ def format_chats(
     repeated rows stay. A NULL role or text is an empty one. An empty table
     gives no rows.
 
-    Prefix sums of the turns' tokens choose the windows: the turns that start
-    and end in the same stretch of ``budget`` tokens form one window, and a
-    turn that crosses into the next stretch forms its own. So every turn is
-    new in exactly one window, windows hold whole turns, and only a single
-    turn longer than the budget exceeds it. Each later window first repeats
+    Prefix sums of the turns' tokens choose the windows. The first stretch has
+    ``budget`` tokens; later ones leave room for what is repeated. The turns
+    that start and end in the same stretch form one window, and a turn that
+    crosses into the next stretch forms its own. So every turn is new in exactly
+    one window, and windows hold whole turns. Each later window first repeats
     the conversation's opening system turn, then up to ``history_turns`` turns
-    before it that lie within ``history_tokens`` of its start. Repeated turns
-    are never under the loss mask; of the new ones, assistant texts are.
+    before it that lie within ``history_tokens`` of its start and fit. Only a
+    single turn that exceeds the budget together with the system turn makes a
+    window that does. Repeated turns are never under the loss mask; of the new
+    ones, assistant texts are.
 
     Columns: conv_id, window (0-based), n_repeated and n_new (turns), n_tokens
     (estimated), text, and loss: structs of start (0-based) and length in code
@@ -71,15 +73,23 @@ def format_chats(
         .withColumn("at", F.row_number().over(ordered))
         .withColumn("start", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
     )
-    stretch = F.floor(F.col("start") / budget)
-    crosses = F.floor((F.col("start") + F.col("tokens") - 1) / budget) > stretch
-    placed = placed.withColumn("span", 2 * stretch + crosses.cast("int"))
+    system = (F.col("at") == 1) & (F.col("role") == "system")
+    placed = placed.withColumn("kept", F.coalesce(F.first(F.when(system, F.col("tokens"))).over(ordered), F.lit(0)))
+    room = F.greatest(F.lit(budget - history_tokens) - F.col("kept"), F.lit(1))
+
+    def stretch_at(token: Column) -> Column:
+        return F.when(token < budget, 0).otherwise(1 + F.floor((token - budget) / room))
+
+    stretch = stretch_at(F.col("start"))
+    crosses = stretch_at(F.col("start") + F.col("tokens") - 1) > stretch
+    placed = placed.withColumn("crosses", crosses).withColumn("span", 2 * stretch + crosses.cast("int"))
     opens = F.coalesce(F.lag("span").over(ordered) != F.col("span"), F.lit(False))
-    placed = placed.withColumn("opening", F.when(opens, F.struct("span", "start")))
+    # A window of later turns has room for all of the history, a crossing turn for what it leaves.
+    left = F.when(F.col("crosses"), F.least(F.lit(history_tokens), budget - F.col("kept") - F.col("tokens"))).otherwise(history_tokens)
+    placed = placed.withColumn("opening", F.when(opens, F.struct("span", "start", left.alias("left"))))
     # The windows that open within the next turns are those this turn is history for.
     placed = placed.withColumn("ahead", F.collect_list("opening").over(ahead))
-    near = F.filter("ahead", lambda w: w["start"] - F.col("start") <= history_tokens)
-    system = (F.col("at") == 1) & (F.col("role") == "system")
+    near = F.filter("ahead", lambda w: w["start"] - F.col("start") <= w["left"])
     spans = F.array(F.struct(F.col("span"), F.lit(True).alias("new")))
     repeated = F.transform(near, lambda w: F.struct(w["span"].alias("span"), F.lit(False).alias("new")))
 

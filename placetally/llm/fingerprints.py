@@ -6,6 +6,9 @@ both texts hold; cells left with a single digest give it away, and taking it
 out of its other cells frees more. If that gets stuck, there are more
 differences than the tables can hold, and larger ones are built.
 
+Two stored fingerprints are compared the same way, without the texts; then
+more differences than they hold can only be reported as such.
+
 A paragraph is a line or a sentence, and a piece of at most 64 characters of a
 longer one. A paragraph that comes again counts as another one.
 """
@@ -73,11 +76,11 @@ class Tables:
         rows, values, per_row = [np.array([], np.int64)], [np.array([], np.uint64)], PARTS * self.cells
         while True:
             alone = np.flatnonzero(np.abs(self.sums[0]) == 1)
-            signs, low, high, check = self.sums[:, alone]
-            fits = (low * signs >= 0) & (high * signs >= 0) & (low * signs < 2**32) & (high * signs < 2**32)
-            alone, signs, low, high, check = (x[fits] for x in (alone, signs, low, high, check))
-            digest = (high * signs).astype(np.uint64) << np.uint64(32) | (low * signs).astype(np.uint64)
-            true = halves(digest)[2] == check * signs
+            signs = self.sums[0, alone]
+            # Stored tables tell sums up to multiples of 2^32, which is all that a single digest needs.
+            low, high, check = np.mod(self.sums[1:, alone] * signs, 2.0**32)
+            digest = high.astype(np.uint64) << np.uint64(32) | low.astype(np.uint64)
+            true = halves(digest)[2] == check
             row, digest, signs = alone[true] // per_row, digest[true], signs[true]
             if not len(row):
                 break
@@ -85,7 +88,7 @@ class Tables:
             rows.append(row[first])
             values.append(digest[first])
             self.add(row[first], digest[first], -signs[first])
-        empty = ~self.sums.reshape(4, -1, per_row).any(axis=(0, 2))
+        empty = ~np.mod(self.sums, 2.0**32).reshape(4, -1, per_row).any(axis=(0, 2))
         return np.concatenate(rows), np.concatenate(values), empty
 
 
@@ -101,14 +104,41 @@ def flat(documents: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def encoded(documents: Sequence[np.ndarray]) -> list[str]:
-    """The stored form: counts (2 bytes), digests and checks (4 bytes each) of all cells, in base 64."""
+    """The stored form: count, sums of both halves and of checks, 4 bytes each for every cell, in base 64."""
     tables = Tables(len(documents), CELLS)
     tables.add(*flat(documents))
-    counts, keys, _, checks = (s.astype(np.uint64).reshape(len(documents), PARTS * CELLS) for s in tables.sums)
-    packed = np.concatenate(
-        [counts.astype("<u2").view("u1"), keys.astype("<u4").view("u1"), checks.astype("<u4").view("u1")], axis=1
+    stored = tables.sums.reshape(4, len(documents), PARTS * CELLS).swapaxes(0, 1).astype(np.uint64).astype("<u4")
+    return [base64.b64encode(row.tobytes()).decode() for row in stored]
+
+
+def stored_likeness(left: Sequence[str | None], right: Sequence[str | None]) -> list[float | None]:
+    """:func:`likeness` from stored fingerprints; None where one is missing or they differ in more than they can hold."""
+    none = encoded([np.array([], np.uint64)])[0]
+    tables = Tables(len(left), CELLS)
+    ours, theirs = (
+        np.array([np.frombuffer(base64.b64decode(f or none), "<u4") for f in side], float).reshape(len(left), 4, -1) for side in (left, right)
     )
-    return [base64.b64encode(row.tobytes()).decode() for row in packed]
+    tables.sums = (ours - theirs).swapaxes(0, 1).reshape(4, -1)
+    rows, _, whole = tables.peel()
+    apart = np.bincount(rows, minlength=len(left))
+    total = (ours + theirs)[:, 0].sum(1) / PARTS  # every digest is in one cell of each part
+    share = np.where(total > 0, 1 - apart / np.maximum(total, 1), 1.0)
+    known = [a is not None and b is not None for a, b in zip(left, right, strict=True)]
+    return [float(s) if w and k else None for s, w, k in zip(share, whole, known, strict=True)]
+
+
+def fingerprint_likeness(left: Column | str, right: Column | str) -> Column:
+    """How alike two texts are, 0 to 1, by their stored fingerprints alone.
+
+    NULL where a fingerprint is NULL, and where the texts differ in more
+    paragraphs (about 18) than a fingerprint holds.
+    """
+
+    @F.pandas_udf("double")
+    def compare(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series(stored_likeness(left.tolist(), right.tolist()), dtype="float64")
+
+    return compare(left, right)
 
 
 def differences(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> list[np.ndarray]:
@@ -149,7 +179,8 @@ def compared_fingerprints(text: Column | str, edited: Column | str, other: Colum
 
     Struct of fingerprint, edited_fingerprint, near_edited and near_other. NULL
     texts count as empty; whole texts are read. Equal texts have equal
-    fingerprints and likeness 1.
+    fingerprints and likeness 1. The likeness comes from the tables that are
+    stored, or from larger ones where the texts differ in more than those hold.
     """
 
     @F.pandas_udf("fingerprint string, edited_fingerprint string, near_edited double, near_other double")

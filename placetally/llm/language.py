@@ -24,7 +24,7 @@ WIDTH = 16
 SUBWORDS = (2, 3)  # letters, with a mark at each end of a word
 KEPT_WORDS = 1_000_000  # words whose scores a Python worker remembers, about 200 MB
 UNKNOWN = "und"
-LETTERS = regex.compile(r"[\p{L}\p{M}]+")
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
 def subwords(piece: str) -> list[int]:
@@ -123,18 +123,21 @@ def fit(texts: list[str], languages: list[str], epochs: int = 12, rate: float =
     return model
 
 
-def train_language_model(docs: DataFrame, rows_per_language: int = 400) -> LanguageModel:
-    """Fit on at most ``rows_per_language`` labelled documents of each language (text, lang, doc_id), chosen by a hash of doc_id.
+def train_language_model(docs: DataFrame, rows_per_language: int = 400, rows: int = 4000) -> LanguageModel:
+    """Fit on labelled documents (text, lang, doc_id), chosen by a hash of doc_id.
 
-    Rows without a label, or whose text is NULL, are left out. Without any
-    labelled row, the model rejects everything.
+    At most ``rows_per_language`` of each language and ``rows`` in all, shared
+    evenly, so that training takes at most 64 KB for each of ``rows``. Rows
+    without a label, or whose text is NULL, are left out. Without any labelled
+    row, the model rejects everything.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows_per_language)
-    sample = docs.select("doc_id", "text").join(chosen.select("doc_id", "lang").distinct(), "doc_id")
-    rows = sorted(sample.select("lang", "text").collect())
-    return fit([r["text"] for r in rows], [r["lang"] for r in rows])
+    chosen = chosen.orderBy("n", "lang").limit(rows).select("doc_id", "lang").distinct()
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``rows`` rows
+    found = sorted(sample.where("text IS NOT NULL").select("lang", "text").collect())
+    return fit([r["text"] for r in found], [r["lang"] for r in found])
 
 
 def language_of(text: Column | str, model: LanguageModel) -> Column:

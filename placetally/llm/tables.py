@@ -71,7 +71,7 @@ def with_neighbours(df: DataFrame, order: Sequence[str], values: dict[str, Colum
     (NULL). ``order`` should identify rows; equal ones are ordered at will.
     """
     key = F.struct(*order)
-    blocks = min(2000, max(2, 2 * shuffle_partitions(df.sparkSession)))
+    blocks = max(2, 2 * shuffle_partitions(df.sparkSession))
     edges = (
         df.select(key.alias("key"))
         .repartitionByRange(blocks, "key")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from placetally.llm import decontaminate, fingerprints, html_text, language, mixing, near_dups, shards, token_counts, token_files
+from placetally.llm import chat, decontaminate, fingerprints, html_text, language, mixing, near_dups, shards, token_counts, token_files
 from placetally.llm.chat import chat_digests
 from placetally.llm.tables import importable, with_neighbours, with_rank
 
@@ -60,6 +60,23 @@ def test_chats_read_back(spark, budget):
     assert (found[1]["n_windows"] > 1) == (budget == 30)
 
 
+def test_chat_windows_keep_their_budget(spark):
+    # Made-up chats: a system turn, then turns of 1 to 60 tokens and a few longer than the budget.
+    rng = np.random.default_rng(9)
+    sizes = {c: [int(n) for n in rng.choice([4, 40, 90, 240, 700], 40, p=[0.3, 0.3, 0.2, 0.18, 0.02])] for c in range(8)}
+    turns = [(c, i, ["user", "assistant"][i % 2] if i or c % 2 else "system", "x" * n) for c, s in sizes.items() for i, n in enumerate(s)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    windows = chat.format_chats(frame, budget=100, history_turns=2, history_tokens=30).collect()
+    systems = {c: 4 + -(-sizes[c][0] // 4) for c in sizes if c % 2 == 0}
+    for w in windows:
+        assert w["n_tokens"] <= 100 or w["n_new"] == 1 and w["n_repeated"] <= 1
+        if w["window"] and w["conv_id"] in systems:
+            assert w["text"].startswith("<|im_start|>system\n") and w["n_repeated"] >= 1
+        assert w["n_repeated"] <= 2 + (w["conv_id"] in systems)
+    assert sum(w["n_new"] for w in windows) == len(turns) and any(w["n_repeated"] > 1 for w in windows)
+    assert max(w["n_tokens"] for w in windows if w["n_new"] > 1) > 90
+
+
 def test_token_counts_equal_the_library(tokenizer_file, monkeypatch):
     from tokenizers import Tokenizer
 
@@ -173,7 +190,7 @@ def test_language_held_out(nothing):
     texts = [" ".join(rng.choice(words, 9)) for _ in range(60) for words in (WORDS, german)]
     model = language.fit(texts[:100], ["en", "de"] * 50)
     assert [model.predict(t)[0] for t in texts[100:]] == ["en", "de"] * 10
-    assert model.predict(None) == model.predict("12 !") == ("und", 0.0)
+    assert model.predict(None) == model.predict("12 !") == model.predict("\u0301\u0308") == ("und", 0.0)
     assert language.train_language_model(nothing).languages == ["und"]
 
 
@@ -186,6 +203,43 @@ def test_fingerprints_find_the_differences():
     assert fingerprints.likeness(own, own).tolist() == [1.0] * len(own)
 
 
+def test_stored_fingerprints_are_compared_alone(spark):
+    importable(spark)
+    lines = [f"Line {i} of a text." for i in range(400)]
+    texts = ["\n".join(lines), "\n".join(lines[:200] + ["Something new."] + lines[205:]), "\n".join(lines[200:]), "", None]
+    stored = fingerprints.encoded([fingerprints.digests(t) for t in texts])
+    rows = [(stored[a], stored[b]) for a, b in ((0, 0), (0, 1), (1, 0), (0, 2), (3, 4))] + [(None, stored[0])]
+    frame = spark.createDataFrame(rows, "a string, b string").select(fingerprints.fingerprint_likeness("a", "b"))
+    found = [r[0] for r in frame.collect()]
+    exact = fingerprints.likeness([fingerprints.digests(texts[0])], [fingerprints.digests(texts[1])])[0]
+    assert 0.95 < exact < 1 and found == [1.0, pytest.approx(exact), pytest.approx(exact), None, 1.0, None]
+
+
+def test_page_parts_end_where_html_ends_them():
+    # Made-up pages that leave out end tags, quotes and the like.
+    cases = {
+        "<article><p class='promo'>Buy<p>Real text<p>More</article><p>Bye": (["Real text", "More"], ["Bye"]),
+        "<p title=it's>Hello</p>": ([], ["Hello"]),
+        "<article><h2 id='related-work'>Work</h2><section id='social'>Life</section></article>": (["Work", "Life"], []),
+        "<ul><li class=ad>x<ul><li>y</ul>z<li>kept</ul>": ([], ["kept"]),
+        "<article><div class=ad>never closed</article>after": ([], ["after"]),
+        "<p>a<span class=ad>x<span>y</span>z</span>b": ([], ["ab"]),
+    }
+    assert {page: html_text.text_lines(page) for page in cases} == cases
+
+
+def test_lines_without_those_in_common():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        a, b = (rng.choice(list("abcd"), rng.integers(12)).tolist() for _ in range(2))
+        longest = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, j in np.ndindex(len(a), len(b)):
+            longest[i + 1, j + 1] = longest[i, j] + 1 if a[i] == b[j] else max(longest[i, j + 1], longest[i + 1, j])
+        assert len(html_text.unshared(a, b)) == len(a) - longest[-1, -1]
+    many = rng.integers(0, 30_000, 50_000).tolist()  # a very long page
+    assert len(html_text.unshared(many, many[:20_000] + [-1] * 30_000)) == 30_000
+
+
 def test_pages_lose_shared_lines_and_furniture(spark):
     importable(spark)
     pages = [
