@@ -2,21 +2,25 @@
 
 A window as long as an item slides over the document. Fingerprints of 64 bits
 stand for the windows' word shingles; two fingerprints within ``radius`` bits
-agree fully on one of ``radius + 1`` bit blocks at least, so a join on (block,
-value) finds every such pair. Pairs are then confirmed on the shingles.
+agree fully on one of ``radius + 1`` bit blocks at least, so a join on (item,
+block, value) finds every such pair. Pairs are then confirmed on the shingles.
+
+Only items that a document can hold are looked for in it: those with one of
+their rarest shingles there, as many as a window above the threshold can't all
+miss. Phrases that many items share therefore don't make everything a candidate.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.llm.tables import saved
 
 BITS = 64
-BROADCAST_ROWS = 1_000_000  # shingles of all items, 16 bytes each, that every executor may hold
+BROADCAST_ROWS = 1_000_000  # distinct shingles of all items, 8 bytes each, that every executor may hold
 
 
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -70,15 +74,26 @@ def fingerprint_blocks(fingerprint: Column, blocks: int) -> Column:
     )
 
 
-def weighted_similarity(left: Column, right: Column) -> Column:
-    """Shared over total weight, a shingle weighing as often as it occurs."""
-    def times(shingles: Column, shingle: Column) -> Column:
-        return F.size(F.filter(shingles, lambda h: h == shingle))
+def rare_shingles(items: DataFrame, similarity: float) -> DataFrame:
+    """item, n_words and hash of each item's rarest shingles, one of which any window of ``similarity`` shares."""
+    placed = items.select("item", "n_words", F.size("shingles").alias("size"), F.posexplode("shingles").alias("offset", "hash"))
+    common = placed.groupBy("hash").agg(F.count(F.lit(1)).alias("times"))
+    order = Window.partitionBy("item").orderBy("times", "hash", "offset")
+    ranked = placed.join(common, "hash").withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= F.floor((1 - similarity) * F.col("size")) + 1).select("item", "n_words", "hash").distinct()
 
-    shared = F.aggregate(
-        F.array_intersect(left, right), F.lit(0), lambda n, h: n + F.least(times(left, h), times(right, h))
-    )
-    return shared / (F.size(left) + F.size(right) - shared)
+
+def with_similarity(pairs: DataFrame, windows: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the similarity of each pair's window and item: shared over total weight, a shingle weighing as often as it occurs."""
+    window = ["doc_id", "start_word", "n_words"]
+    seen = windows.select(*window, F.size("seen").alias("seen_size"), F.explode("seen").alias("hash"))
+    seen = seen.groupBy(*window, "seen_size", "hash").agg(F.count(F.lit(1)).alias("seen_times"))
+    told = items.select("item", F.size("shingles").alias("size"), F.explode("shingles").alias("hash"))
+    told = told.groupBy("item", "size", "hash").agg(F.count(F.lit(1)).alias("times"))
+    shared = pairs.join(seen, window).join(told, ["item", "hash"]).groupBy(*pairs.columns, "seen_size", "size")
+    shared = shared.agg(F.sum(F.least("seen_times", "times")).alias("shared"))
+    similarity = F.col("shared") / (F.col("seen_size") + F.col("size") - F.col("shared"))
+    return shared.select(*pairs.columns, similarity.alias("similarity"))
 
 
 def short_leaks(worded: DataFrame, items: DataFrame, lengths: list[int], inside: bool) -> DataFrame:
@@ -120,7 +135,8 @@ def benchmark_leaks(
     counts when the weighted similarity of its shingles to the item's is at
     least ``similarity``; the best window is returned, the first of equals.
     Items and documents without words match nothing. Items that share a text
-    are all reported; repeated document rows are reported once.
+    are all reported; repeated document rows are reported once, and rows
+    without a doc_id not at all.
 
     An item of fewer than ``shingle`` words is found where its words follow
     each other. Such phrases also occur by chance: without ``short_inside``
@@ -136,28 +152,32 @@ def benchmark_leaks(
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     items = saved(
         items.select("item_id", F.size("words").alias("n_words"), shingles_of(F.col("words"), shingle).alias("shingles"))
-        .withColumn("fingerprint", simhash(F.col("shingles"))),
+        .withColumn("fingerprint", simhash(F.col("shingles")))
+        .withColumn("item", F.monotonically_increasing_id()),  # item_id may be NULL or repeat
         "benchmark_items",
     )
     short = items.where(F.col("n_words") < shingle)
     lengths = sorted(r["n_words"] for r in short.select("n_words").distinct().collect())  # fewer than ``shingle``
     items = items.where(F.col("n_words") >= shingle)
-    anchors = items.select("n_words", F.posexplode("shingles").alias("offset", "hash")).distinct()
-    anchors = anchors.groupBy("hash").agg(F.collect_set(F.struct("n_words", "offset")).alias("places"))
-    if anchors.count() <= BROADCAST_ROWS:
-        anchors = F.broadcast(anchors)
+    hashes = items.select(F.explode("shingles").alias("hash")).distinct()
+    if hashes.count() <= BROADCAST_ROWS:
+        hashes = F.broadcast(hashes)
 
     worded = docs.select("doc_id", words_of(F.col("text")).alias("words"))
-    hits = (
+    hits = saved(
         worded.select("doc_id", "words", F.posexplode_outer("words").alias("at", "word"))
         .where(F.col("at") <= F.greatest(F.size("words") - shingle, F.lit(0)))
         .select("doc_id", "at", F.xxhash64(*[F.get("words", F.col("at") + k) for k in range(shingle)]).alias("hash"))
-        .join(anchors, "hash")
-        .select("doc_id", "at", F.explode("places").alias("place"))
-        .select("doc_id", F.col("place.n_words").alias("n_words"), (F.col("at") - F.col("place.offset")).alias("start"))
-        .distinct()
+        .join(hashes, "hash"),
+        "shingle_hits",
+    )
+    candidates = saved(hits.join(rare_shingles(items, similarity), "hash").select("doc_id", "item", "n_words").distinct(), "leak_candidates")
+    places = items.select("n_words", F.posexplode("shingles").alias("offset", "hash")).distinct()
+    hits = (
+        hits.join(candidates.select("doc_id").distinct(), "doc_id").join(places, "hash")
+        .select("doc_id", "n_words", (F.col("at") - F.col("offset")).alias("start")).distinct()
+        .join(candidates.select("doc_id", "n_words").distinct(), ["doc_id", "n_words"])
     )
-    hits = saved(hits, "window_starts")
     starts = hits.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_words")).alias("windows"))
     first = F.greatest(F.col("window.start"), F.lit(0))
     last = F.col("window.start") + F.greatest(F.col("window.n_words") - shingle + 1, F.lit(1))
@@ -174,15 +194,16 @@ def benchmark_leaks(
     )
     blocks = radius + 1
     near = (
-        windows.withColumn("key", F.explode(fingerprint_blocks(F.col("print"), blocks)))
-        .join(
-            items.withColumn("key", F.explode(fingerprint_blocks(F.col("fingerprint"), blocks))), ["key", "n_words"]
-        )
+        windows.select("doc_id", "start_word", "n_words", "print").distinct()
+        .join(candidates, ["doc_id", "n_words"])
+        .withColumn("key", F.explode(fingerprint_blocks(F.col("print"), blocks)))
+        .join(items.select("item", "fingerprint", F.explode(fingerprint_blocks(F.col("fingerprint"), blocks)).alias("key")), ["item", "key"])
         .withColumn("distance", F.bit_count(F.col("print").bitwiseXOR(F.col("fingerprint"))))
         .where(F.col("distance") <= radius)
-        .withColumn("similarity", weighted_similarity(F.col("seen"), F.col("shingles")))
-        .where(F.col("similarity") >= similarity)
+        .select("doc_id", "start_word", "n_words", "item", "distance").distinct()
     )
+    near = with_similarity(near, windows.dropDuplicates(["doc_id", "start_word", "n_words"]), items).where(F.col("similarity") >= similarity)
+    near = near.join(items.select("item", "item_id"), "item")
     best = F.max_by(F.struct("start_word", "n_words", "similarity", "distance"), F.struct("similarity", -F.col("start_word")))
     found = near.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
     if not lengths:

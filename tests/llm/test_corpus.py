@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from placetally.llm import chat, decontaminate, fingerprints, html_text, language, mixing, near_dups, shards, token_counts, token_files
 from placetally.llm.chat import chat_digests
-from placetally.llm.tables import importable, with_neighbours, with_rank
+from placetally.llm.tables import importable, saved, with_neighbours, with_rank
 
 DOCS = "doc_id bigint, text string, lang string, source string"
 WORDS = "the quick brown fox jumps over a lazy dog while seven tired poets watch from their small boat".split()
@@ -284,13 +285,47 @@ def test_pages_with_an_article_show_their_menus_to_others(spark):
 
 def test_benchmark_leaks(spark, docs, nothing):
     items = [(7, "Seven tired poets watch from their small boat, while nobody else is there at all"), (8, None), (9, "")]
+    items += [(None, items[0][1]), (7, "Another text of the same number, which no document holds, of as many words here")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     leaked = spark.createDataFrame([(99, "before " + items[0][1].upper() + " after", None, None)], DOCS)
     found = decontaminate.benchmark_leaks(docs.select("doc_id", "text").union(leaked.select("doc_id", "text")), benchmark)
-    assert [tuple(r)[:5] for r in found.collect()] == [(99, 7, 1, 15, 1.0)]
+    assert {tuple(r)[:5] for r in found.collect()} == {(99, 7, 1, 15, 1.0), (99, None, 1, 15, 1.0)}
     assert decontaminate.benchmark_leaks(nothing, benchmark).count() == 0
 
 
+def test_benchmark_leaks_equal_brute_force(spark, monkeypatch):
+    importable(spark)
+    # Invented items that share a phrase; documents hold some of them with more or fewer words replaced.
+    rng = np.random.default_rng(12)
+    phrase = "which of the following statements about this passage is true".split()
+    items = [phrase + [f"w{n}" for n in rng.integers(0, 900, 40)] for _ in range(60)]
+    texts = []
+    for i in range(120):
+        told = list(items[i % 60])
+        for at in rng.choice(len(told), i % 5, replace=False):
+            told[at] = "changed"
+        texts.append([f"d{n}" for n in rng.integers(0, 900, i % 30)] + (told if i % 3 else phrase) + [f"e{n}" for n in rng.integers(0, 900, 30)])
+
+    def bag(words):
+        return Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4))
+
+    want = {}
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            best = max(
+                (a & b).total() / (a | b).total() for a in [bag(item)] for b in [bag(text[s : s + len(item)]) for s in range(len(text) - 4)]
+            )
+            if best >= 0.8:
+                want[d, i] = best
+    frames = [spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(x)], f"{name} long, text string")
+              for x, name in ((texts, "doc_id"), (items, "item_id"))]
+    kept = {}
+    monkeypatch.setattr(decontaminate, "saved", lambda df, name: kept.setdefault(name, saved(df, name)))
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in decontaminate.benchmark_leaks(*frames).collect()}
+    assert found == pytest.approx(want) and min(want.values()) < 0.85 and len(want) < 80
+    assert kept["leak_candidates"].count() < 0.05 * len(texts) * len(items)
+
+
 def test_short_benchmark_items(spark):
     importable(spark)
     texts = [(1, "We saw: the LAZY dog, and then the lazy dog again"), (2, "The lazy dog!"), (3, "the lazy old dog sleeps a lot"), (4, "dog")]
