@@ -178,6 +178,7 @@ def benchmark_leaks(
         .select("doc_id", "n_words", (F.col("at") - F.col("offset")).alias("start")).distinct()
         .join(candidates.select("doc_id", "n_words").distinct(), ["doc_id", "n_words"])
     )
+    hits = saved(hits, "window_starts")  # few as a rule, and Spark then knows it: texts needn't be shuffled to meet them
     starts = hits.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_words")).alias("windows"))
     first = F.greatest(F.col("window.start"), F.lit(0))
     last = F.col("window.start") + F.greatest(F.col("window.n_words") - shingle + 1, F.lit(1))
