@@ -52,8 +52,8 @@ def test_top_places_limit_runs_before_the_shuffle(spark, data_root, capsys):
 
 
 @pytest.mark.parametrize("job, scans", [(jobs.folder_watermark_progress, 1), (jobs.folder_late_rows, 2), (jobs.folder_update_emissions, 2)])
-def test_folder_replay_decodes_once_for_each_pass(spark, data_root, capsys, job, scans):
+def test_folder_replay_decodes_once_for_each_pass(spark, data_root, job, scans):
     df = job(spark, str(data_root / "sf0.001"))
     df.collect()
-    final = plan_text(df, capsys).split("== Initial Plan ==")[0].split("== Physical Plan ==")[-1]
-    assert final.count("from_json(") <= scans
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert 1 <= final.count("from_json(") <= scans
