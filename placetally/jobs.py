@@ -442,15 +442,19 @@ def stream_state_size(spark: SparkSession, tables: str) -> DataFrame:
     run = job_dir(spark, "stream_state_size")
     _records(spark, tables).withColumn("day", utc_date(F.col("timestamp"))).write.partitionBy("day").parquet(f"{run}/archive")
     days = [r["day"] for r in spark.read.parquet(f"{run}/archive").select("day").distinct().orderBy("day").collect()]
+    # Every restart opens all state partitions, so there are no more of them than cores, and no batches without input.
+    daily, partitions = spark.newSession(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    daily.conf.set("spark.sql.shuffle.partitions", min(partitions, spark.sparkContext.defaultParallelism))
+    daily.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     sizes = []
     for mode in ("update", "complete"):
         checkpoint = f"{run}/{mode}"
         for day in days:
-            records = read_topic_dump(spark, f"{run}/archive/day={day}", stream=True)
+            records = read_topic_dump(daily, f"{run}/archive/day={day}", stream=True)
             counts = counts_from_records(records, CountSettings(output_mode=mode))
             query = sinks.run_to_end(sinks.start(counts.writeStream.format("noop"), checkpoint, Trigger(), mode), drain=True)
             batch = next(p["batchId"] for p in query.recentProgress if p["numInputRows"])
-            sizes.append((mode, day, *open_groups(spark, checkpoint, batch).first()))
+            sizes.append((mode, day, *open_groups(daily, checkpoint, batch).first()))
     return spark.createDataFrame(sizes, "mode string, batch_date date, open_groups bigint, oldest_window timestamp")
 
 
