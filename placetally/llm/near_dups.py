@@ -128,16 +128,19 @@ def compare_block(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     sets = [np.asarray(s) for s in group["shingles"]]
     ids, parts, asks = (group[c].to_numpy() for c in ("id", "component", "asks"))
     sizes = np.array([len(s) for s in sets])
+    signatures = np.array([signature(s.view(np.uint64)) for s in sets])
     values, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.cumsum(sizes) - sizes
+    numbered = np.split(flat, np.cumsum(sizes)[:-1])
     held = np.zeros(len(values), np.int64)
     links = []
     for i in np.flatnonzero(asks):
-        own = flat[starts[i] : starts[i] + sizes[i]]
-        held[own] = 1
-        shared = np.add.reduceat(held[flat], starts)
-        held[own] = 0
-        near = (100 * shared >= percent * (sizes + sizes[i] - shared)) & (parts != parts[i])
+        likely = np.flatnonzero((parts != parts[i]) & ((signatures == signatures[i]).sum(1) >= MATCHES))
+        if not len(likely):
+            continue
+        held[numbered[i]] = 1
+        shared = np.add.reduceat(held[np.concatenate([numbered[j] for j in likely])], np.cumsum(sizes[likely]) - sizes[likely])
+        held[numbered[i]] = 0
+        near = likely[100 * shared >= percent * (sizes[likely] + sizes[i] - shared)]
         _, first = np.unique(parts[near], return_index=True)
         links += [(max(ids[i], j), min(ids[i], j)) for j in ids[near][first]]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")

@@ -172,6 +172,17 @@ def test_near_duplicates_equal_brute_force(docs, nothing, monkeypatch):
     assert near_dups.near_duplicates(nothing).count() == 0
 
 
+def test_documents_with_a_passage_in_common_stay_apart(spark):
+    importable(spark)
+    rng = np.random.default_rng(8)
+    passage = " ".join(f"p{i}" for i in range(100))  # made up, as are the other words
+    texts = [passage + " " + " ".join(f"w{w}" for w in rng.integers(0, 10**9, 70)) for _ in range(400)]
+    texts += [t + " more" for t in texts[:20]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_dups.near_duplicates(rows).collect()}
+    assert found == {i: i - 400 if i >= 400 else i for i in range(420)}
+
+
 def test_shards_balance_and_keep_equal_texts(docs, nothing):
     rows = shards.shard_documents(docs, shards=3).collect()
     assert len(rows) == len(made_up())
