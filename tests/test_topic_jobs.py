@@ -200,6 +200,14 @@ def test_upsert_computes_each_batch_once(spark, scratch):
     assert runs.value == 20 and spark.read.parquet(str(scratch / "table")).count() == 20
 
 
+def test_upsert_writes_merged_rows_once(spark, scratch):
+    write = sinks.upsert_writer(str(scratch / "table"), str(scratch / "staging"), ["id", "at"], "at")
+    for batch_id in range(2):
+        write(spark.range(batch_id, 20).select("id", F.timestamp_seconds(F.col("id")).alias("at")), batch_id)
+    staged = spark.read.option("recursiveFileLookup", "true").parquet(str(scratch / "staging"))
+    assert staged.count() == 20 + 19 and spark.read.parquet(str(scratch / "table")).count() == 20
+
+
 def test_common_times(spark):
     texts = {
         "Mon Mar 02 10:11:12 +0000 2026": 1772446272, " Mon Mar 2 18:11:12 +0800 2026 ": 1772446272,
