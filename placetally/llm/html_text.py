@@ -4,8 +4,10 @@ Pages of a host are put in order of their URL path. A page's text lines are
 aligned with its neighbour's by their longest common subsequence, and lines
 that both show are page furniture: they are deleted. Copies of a page share its
 text too, so the neighbour is the nearest page that isn't one. Where a page
-marks its article, the mark decides instead, and parts marked as menus, adverts
-and the like are never text.
+marks articles, their lines are aligned with those of its neighbour's articles:
+an article that both show in full, like a teaser on every page, is furniture,
+and any other keeps all its lines, as two stories may well share some. Parts
+marked as menus, adverts and the like are never text.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from placetally.llm.tables import saved, shuffle_partitions
 
@@ -61,11 +63,22 @@ class OpenElements(list):
 
     def __init__(self) -> None:
         self.times: Counter[str] = Counter()
+        self.articles: list[tuple[int, int]] = []  # number and place of those that are open
+        self.seen = 0
 
     def open(self, name: str) -> None:
+        if name in ARTICLE:
+            self.seen += 1
+            self.articles.append((self.seen, len(self)))
         self.append(name)
         self.times[name] += 1
 
+    def article(self) -> int:
+        """The number of the innermost article that is open."""
+        while self.articles[-1][1] >= len(self):
+            self.articles.pop()
+        return self.articles[-1][0]
+
     def close(self, size: int) -> None:
         while len(self) > size:
             self.times[self.pop()] -= 1
@@ -91,7 +104,12 @@ class OpenElements(list):
 
 
 def text_lines(page: str) -> tuple[list[str], list[str]]:
-    """The text blocks inside the page's article, and those of the rest that aren't marked as furniture.
+    """The text blocks inside the page's articles, and those of the rest that aren't marked as furniture."""
+    return text_parts(page)[:2]
+
+
+def text_parts(page: str) -> tuple[list[str], list[str], list[int]]:
+    """The lines of :func:`text_lines`, and for each one inside an article the number of the innermost.
 
     A block ends where a block element begins or ends; white space in it is
     one space. End tags that HTML leaves out are filled in, so a hidden part
@@ -100,6 +118,7 @@ def text_lines(page: str) -> tuple[list[str], list[str]]:
     """
     inside: list[str] = []
     rest: list[str] = []
+    numbers: list[int] = []
     parts: list[str] = []
     elements = OpenElements()
     shown = None  # while a part is hidden, the number of elements around it
@@ -109,7 +128,11 @@ def text_lines(page: str) -> tuple[list[str], list[str]]:
 
     def end_block() -> None:
         if parts and (line := " ".join(html.unescape("".join(parts)).split())):
-            (inside if in_article() else rest).append(line)
+            if in_article():
+                inside.append(line)
+                numbers.append(elements.article())
+            else:
+                rest.append(line)
         parts.clear()
 
     for token in TOKEN.finditer(page):
@@ -144,7 +167,7 @@ def text_lines(page: str) -> tuple[list[str], list[str]]:
         if not inline or shown is not None:
             elements.open(name)
     end_block()
-    return inside, rest
+    return inside, rest, numbers
 
 
 def unshared(lines: Sequence[str], other: Sequence[str]) -> list[str]:
@@ -188,10 +211,10 @@ def unshared(lines: Sequence[str], other: Sequence[str]) -> list[str]:
     return kept[::-1]
 
 
-@F.pandas_udf(StructType([StructField("article", TEXTS), StructField("rest", TEXTS)]))
+@F.pandas_udf(StructType([StructField("article", TEXTS), StructField("rest", TEXTS), StructField("numbers", ArrayType(IntegerType()))]))
 def _lines(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for pages in batches:
-        yield pd.DataFrame([text_lines(p or "") for p in pages], columns=["article", "rest"])
+        yield pd.DataFrame([text_parts(p or "") for p in pages], columns=["article", "rest", "numbers"])
 
 
 def are_copies(lines: Sequence[int], chars: Sequence[int], other: Sequence[int], other_chars: Sequence[int]) -> bool:
@@ -227,6 +250,24 @@ def _unshared(lines: pd.Series, hashes: pd.Series, other: pd.Series) -> pd.Serie
     ])
 
 
+def own_articles(lines: Sequence[int], numbers: Sequence[int], other: Sequence[int]) -> set[int]:
+    """Numbers of the articles with a line that ``other`` doesn't share, or of all if there is none."""
+    left = Counter(unshared(lines, other))
+    own = {number for line, number in zip(lines, numbers, strict=True) if left[line]}
+    return own or set(numbers)
+
+
+@F.pandas_udf(TEXTS)
+def _own_articles(lines: pd.Series, numbers: pd.Series, hashes: pd.Series, other: pd.Series) -> pd.Series:
+    def kept(lines: Sequence[str], numbers: Sequence[int], own: Sequence[int], other: Sequence[int] | None) -> list[str]:
+        if other is None or not len(lines):
+            return list(lines)
+        chosen = own_articles(own.tolist(), numbers.tolist(), other.tolist())
+        return [line for line, number in zip(lines, numbers, strict=True) if number in chosen]
+
+    return pd.Series([kept(*page) for page in zip(lines, numbers, hashes, other, strict=True)])
+
+
 def _copy(page: str, other: str) -> Column:
     plain = ~F.col(f"{page}.marked") & ~F.col(f"{other}.marked")
     return plain & (F.col(f"{page}.host") == F.col(f"{other}.host")) & _are_copies(
@@ -257,10 +298,9 @@ def _compared(pages: DataFrame) -> DataFrame:
 
     edges = dealt.groupBy("block").agg(F.min_by("page", "key").alias("first"), F.max_by("page", "key").alias("last"))
     edges = edges.select("block", F.lag("last").over(blocks_down).alias("above"), F.lag("first").over(blocks_up).alias("below"))
-    beside = dealt.join(F.broadcast(edges), "block").select(
-        "key", "page", "block",
-        F.coalesce(F.lag("page").over(down), "above").alias("above"),
-        F.coalesce(F.lead("page").over(down), "below").alias("below"),
+    within = dealt.select("key", "page", "block", F.lag("page").over(down).alias("before"), F.lead("page").over(down).alias("after"))
+    beside = within.join(F.broadcast(edges), "block").select(
+        "key", "page", "block", F.coalesce("before", "above").alias("above"), F.coalesce("after", "below").alias("below")
     )
     runs = saved(
         beside.select(
@@ -279,10 +319,13 @@ def _compared(pages: DataFrame) -> DataFrame:
         F.max_by("page", F.when(F.col("ends"), F.col("key"))).alias("end"),
     )
     outer = outer.select("block", latest("end", blocks_down).alias("above"), latest("start", blocks_up).alias("below"))
-    found = runs.join(F.broadcast(outer), "block").select(
-        "key", "page",
-        F.coalesce(latest(F.when(F.col("ends"), F.col("page")), down), "above").alias("before"),
-        F.coalesce(latest(F.when(F.col("starts"), F.col("page")), up), "below").alias("after"),
+    nearest = runs.select(
+        "key", "page", "block",
+        latest(F.when(F.col("ends"), F.col("page")), down).alias("before"),
+        latest(F.when(F.col("starts"), F.col("page")), up).alias("after"),
+    )
+    found = nearest.join(F.broadcast(outer), "block").select(
+        "key", "page", F.coalesce("before", "above").alias("before"), F.coalesce("after", "below").alias("after")
     )
 
     def usable(other: str) -> Column:
@@ -298,8 +341,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     The neighbour is the next page of the host in order of path and page_id
     that isn't a copy, or else the nearest one before; a page without any such
     page on its host keeps all its lines. Pages are copies when they share four
-    fifths of their text. Of a page with a marked article, the lines outside it
-    are compared; a page without such lines is no neighbour. A NULL url belongs to a host of its own name, a NULL
+    fifths of their text. Pages with marked articles have their articles compared
+    with each other, and drop those that the neighbour shows in full, unless
+    none would be left. They show other pages the lines outside their articles;
+    a page without such lines is no neighbour to those. A NULL url belongs to a host of its own name, a NULL
     or empty page has an empty text, and so has one without text. Repeated rows
     count as one page and have the same text. Other columns go.
     """
@@ -309,12 +354,25 @@ def main_text(pages: DataFrame) -> DataFrame:
         "page_id", "url", F.lower(F.regexp_extract(url, site, 1)).alias("host"), F.regexp_extract(url, site, 2).alias("path"),
         _lines("html").alias("lines"),
     ).select("page_id", "url", "host", "path", "lines.*")
-    read = read.withColumn("marked", F.size("article") > 0).withColumn("hashes", F.transform("rest", lambda line: F.xxhash64(line)))
-    read = read.withColumn("key", F.struct("host", "path", "page_id", "marked", F.xxhash64("hashes").alias("lines")))
-    others = _compared(read.select("key", "marked", "hashes", F.transform("rest", F.length).alias("chars")))
-
-    # An article decides alone: its page's other lines only serve the neighbours.
+    def hashes(lines: str) -> Column:
+        return F.transform(lines, lambda line: F.xxhash64(line))
+
+    read = read.withColumn("marked", F.size("article") > 0)
+    read = read.withColumn("key", F.struct("host", "path", "page_id", "marked", F.xxhash64(hashes("rest"), hashes("article")).alias("lines")))
+    lines = saved(read.select(
+        "key", "marked", hashes("rest").alias("hashes"), F.transform("rest", F.length).alias("chars"),
+        hashes("article").alias("article_hashes"), F.transform("article", F.length).alias("article_chars"),
+    ), "page_hashes")
+    others = _compared(lines.select("key", "marked", "hashes", "chars"))
+    articles = _compared(lines.where("marked").select(
+        "key", F.lit(False).alias("marked"), F.col("article_hashes").alias("hashes"), F.col("article_chars").alias("chars")
+    ))
+
+    # Lines outside the articles only serve the neighbours.
     own: Column = F.when(F.col("marked"), F.array().cast(TEXTS)).otherwise(F.col("rest"))
-    compared = read.select("page_id", "url", "key", "article", own.alias("rest"), "hashes").join(others, "key", "left")
-    kept = compared.withColumn("kept", _unshared("rest", "hashes", "other"))
-    return kept.select("page_id", "url", F.array_join(F.concat("article", "kept"), "\n").alias("text"))
+    compared = read.select("url", "key", "article", "numbers", own.alias("rest")).join(others.unionByName(articles), "key", "left")
+    kept = compared.withColumns({"hashes": hashes("rest"), "article_hashes": hashes("article")}).withColumns({
+        "kept": _unshared("rest", "hashes", "other"),
+        "told": _own_articles("article", "numbers", "article_hashes", "other"),
+    })
+    return kept.select("key.page_id", "url", F.array_join(F.concat("told", "kept"), "\n").alias("text"))

@@ -294,6 +294,20 @@ def test_pages_with_an_article_show_their_menus_to_others(spark):
         assert {r["page_id"]: r["text"] for r in found} == {i: want[i] for i, *_ in some}
 
 
+def test_articles_that_neighbours_show_in_full_are_furniture(spark):
+    importable(spark)
+    # Made-up pages with the same teaser; the stories share a line, which stays.
+    teaser = "<article><h2>Our plans</h2><p>Read us every day</p></article>"
+    stories = {i: f"Story {i}\nAs told before\n{word} happened in the town last night" for i, word in enumerate(["Nothing", "Much", "Something"])}
+    pages = [
+        (i, f"http://a.example/{i}", f"{teaser}<main>" + "".join(f"<p>{line}" for line in story.split("\n")) + "</main><p>Bye")
+        for i, story in stories.items()
+    ]
+    pages += [(8, "http://a.example/8", teaser), (9, "http://b.example/9", teaser)]
+    found = html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == stories | dict.fromkeys((8, 9), "Our plans\nRead us every day")
+
+
 def test_benchmark_leaks(spark, docs, nothing):
     items = [(7, "Seven tired poets watch from their small boat, while nobody else is there at all"), (8, None), (9, "")]
     items += [(None, items[0][1]), (7, "Another text of the same number, which no document holds, of as many words here")]
